@@ -38,7 +38,7 @@ CONTRACT_BOOK = ("account", "contract")
 
 # Undated fills (neither the file name nor the cell gives a date) sort first,
 # as NULLs do in an ascending Spark sort; chunk keys need a non-NULL value.
-_UNDATED = "0001-01-01"
+UNDATED = "0001-01-01"
 
 FILL_COLUMNS = [
     "account",
@@ -121,7 +121,7 @@ def match_lifo(fills: DataFrame, book: Sequence[str] = ACCOUNT_BOOK) -> DataFram
     fails the job.
     """
     book = list(book)
-    sd = F.coalesce(F.col("trade_date"), F.lit(_UNDATED).cast("date"))
+    sd = F.coalesce(F.col("trade_date"), F.lit(UNDATED).cast("date"))
     fills = fills.withColumn("__sd", sd).withColumn("sign", _side_sign(F.col("side")))
     chunk = ["__sd", "file_name"]
     positioned = chunked_running_sum(
@@ -217,7 +217,7 @@ def closing_order_keys(prefix: str = "close") -> list[Column]:
 
 def number_in_closing_order(pairs: DataFrame, book: Sequence[str] = ACCOUNT_BOOK, out: str = "line_no") -> DataFrame:
     """Add ``out`` = position of the pair in its book's closing order (1 = first)."""
-    df = pairs.withColumn("__cd", F.coalesce(F.col("close_date"), F.lit(_UNDATED).cast("date")))
+    df = pairs.withColumn("__cd", F.coalesce(F.col("close_date"), F.lit(UNDATED).cast("date")))
     numbered = chunked_row_number(
         df, list(book), ["__cd", "close_file_name"], ["close_row_no", "close_lot_no"], out
     )
