@@ -222,3 +222,27 @@ def number_in_closing_order(pairs: DataFrame, book: Sequence[str] = ACCOUNT_BOOK
         df, list(book), ["__cd", "close_file_name"], ["close_row_no", "close_lot_no"], out
     )
     return numbered.drop("__cd")
+
+
+# Checks a statement row must pass, in the order they are reported.
+QUARANTINE_CHECKS = ("total_row", "not_im", "bad_lots", "no_date", "bad_side", "no_fee")
+
+
+def rejection_reason(checks: Sequence[str], product: str = PRODUCT) -> Column:
+    """The first failing check of a statement row, in the order given; NULL if none.
+
+    ``total_row`` needs ``last_row_no`` (the file's highest row_no).
+    """
+    side = strip_unicode_space("side")
+    tests = {
+        "total_row": F.col("row_no") >= F.col("last_row_no") if "total_row" in checks else None,
+        "not_im": ~F.coalesce(F.col("contract").contains(product), F.lit(False)),
+        "bad_lots": F.col("lots").isNull() | (F.col("lots") <= 0),
+        "no_date": statement_date(F.col("file_name"), F.col("trade_date")).isNull(),
+        "bad_side": ~F.coalesce(side.isin(BUY, SELL), F.lit(False)),
+        "no_fee": F.col("fee").isNull(),
+    }
+    reason = None
+    for check in checks:
+        reason = (F.when(tests[check], F.lit(check)) if reason is None else reason.when(tests[check], F.lit(check)))
+    return reason

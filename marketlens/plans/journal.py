@@ -251,29 +251,12 @@ def approx_pair_pnl_quantiles(
 
 # Statement quality reports.
 
-QUARANTINE_REASONS = ("total_row", "not_im", "bad_lots", "no_date", "bad_side", "no_fee")
-
-
-def quarantine_reason(product: str = J.PRODUCT) -> F.Column:
-    """The first failing check of a statement row, in a fixed order; NULL if none."""
-    side = strip_unicode_space("side")
-    date = statement_date(F.col("file_name"), F.col("trade_date"))
-    return (
-        F.when(F.col("row_no") >= F.col("last_row_no"), F.lit("total_row"))
-        .when(~F.coalesce(F.col("contract").contains(product), F.lit(False)), F.lit("not_im"))
-        .when(F.col("lots").isNull() | (F.col("lots") <= 0), F.lit("bad_lots"))
-        .when(date.isNull(), F.lit("no_date"))
-        .when(~F.coalesce(side.isin(J.BUY, J.SELL), F.lit(False)), F.lit("bad_side"))
-        .when(F.col("fee").isNull(), F.lit("no_fee"))
-    )
-
-
 def statement_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statement rows the journal cannot use, each with its first failing reason."""
     rows = statement_rows(spark, data_dir).dropDuplicates()
     with_last = rows.join(J.last_rows(rows), ["account", "file_name"])
     return (
-        with_last.withColumn("reason", quarantine_reason())
+        with_last.withColumn("reason", J.rejection_reason(J.QUARANTINE_CHECKS))
         .filter(F.col("reason").isNotNull())
         .select("account", "file_name", "row_no", "reason")
     )

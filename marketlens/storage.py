@@ -29,3 +29,57 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run's output."""
     return f"{shared_dir(spark)}/marketlens/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def partition_values(spark: SparkSession, table_dir: str, column: str) -> set[str]:
+    """Values of the ``column=value`` folders committed under ``table_dir``."""
+    fs, root = _fs(spark, table_dir)
+    if not fs.exists(root):
+        return set()
+    prefix = f"{column}="
+    return {
+        s.getPath().getName()[len(prefix):]
+        for s in fs.listStatus(root)
+        if s.isDirectory() and s.getPath().getName().startswith(prefix)
+    }
+
+
+def commit_partitions(spark: SparkSession, staged_dir: str, table_dir: str, column: str) -> list[str]:
+    """Move each staged ``column=value`` folder into the table unless it is there.
+
+    A folder rename is atomic on HDFS and local file systems, so a partition
+    is either wholly in the table or absent; a stop between renames leaves
+    complete partitions only, and a rerun adds the rest. Existing partitions
+    are never touched. Only file-system metadata passes through the driver.
+    """
+    fs, table = _fs(spark, table_dir)
+    _, staged = _fs(spark, staged_dir)
+    fs.mkdirs(table)
+    present = partition_values(spark, table_dir, column)
+    committed = []
+    if not fs.exists(staged):
+        return committed
+    jvm = spark.sparkContext._jvm
+    for s in fs.listStatus(staged):
+        name = s.getPath().getName()
+        if not (s.isDirectory() and name.startswith(f"{column}=")):
+            continue
+        value = name[len(column) + 1:]
+        if value in present:
+            continue
+        if fs.rename(s.getPath(), jvm.org.apache.hadoop.fs.Path(table, name)):
+            committed.append(value)
+    return committed
+
+
+def remove_own_dir(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this run created (never an input or a store)."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)

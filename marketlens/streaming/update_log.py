@@ -1,0 +1,28 @@
+"""An idempotent sink for streaming updates keyed by micro-batch.
+
+Each micro-batch writes its rows to ``<path>/batch_id=<n>`` with overwrite,
+so a batch replayed after a failure replaces its own earlier attempt rather
+than adding to it. Readers take, per key, the row of the highest batch id.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from marketlens.storage import partition_values
+
+
+def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+
+
+def latest(spark: SparkSession, path: str, keys: Sequence[str], schema) -> DataFrame:
+    """The last written row per key across all batches."""
+    if not partition_values(spark, path, "batch_id"):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.parquet(path)
+    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
+    return rows.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").select(*[f.name for f in schema.fields])
