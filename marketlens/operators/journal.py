@@ -20,13 +20,14 @@ k-th closer there. Both running sums are chunked (see
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import fail_unless, statement_date, strip_unicode_space
 from marketlens.operators.ordering import chunked_row_number, chunked_running_sum
+from marketlens.storage import no_cache
 
 # Contracts kept by the journal: those whose code contains this text
 # (case-sensitive), i.e. CSI 1000 index futures.
@@ -110,7 +111,9 @@ def _side_sign(side: Column) -> Column:
     return F.when(side == BUY, F.lit(1)).when(side == SELL, F.lit(-1)).otherwise(F.raise_error(message).cast("int"))
 
 
-def match_lifo(fills: DataFrame, book: Sequence[str] = ACCOUNT_BOOK) -> DataFrame:
+def match_lifo(
+    fills: DataFrame, book: Sequence[str] = ACCOUNT_BOOK, persist: Callable[[DataFrame, str], DataFrame] = no_cache
+) -> DataFrame:
     """Single lots with their LIFO role.
 
     Input: normalized fills. Output: one row per lot with the fill columns,
@@ -118,11 +121,13 @@ def match_lifo(fills: DataFrame, book: Sequence[str] = ACCOUNT_BOOK) -> DataFram
     ``pair_no`` (the opener and closer of one round trip share
     ``book + depth + pair_no``). Lots are ordered per book by
     ``(trade_date, file_name, row_no, lot_no)``. A side other than 买 or 卖
-    fails the job.
+    fails the job. ``persist`` (for example a ``TableCache``) stores the two
+    tables that the chunked sums read twice.
     """
     book = list(book)
     sd = F.coalesce(F.col("trade_date"), F.lit(UNDATED).cast("date"))
-    fills = fills.withColumn("__sd", sd).withColumn("sign", _side_sign(F.col("side")))
+    fills = persist(fills.withColumn("__sd", sd).withColumn("sign", _side_sign(F.col("side"))), "fills")
+    # A chunk is one file on one day of a book.
     chunk = ["__sd", "file_name"]
     positioned = chunked_running_sum(
         fills, book, chunk, ["row_no"], F.col("sign") * F.col("lots"), "__pos_before"
@@ -135,6 +140,7 @@ def match_lifo(fills: DataFrame, book: Sequence[str] = ACCOUNT_BOOK) -> DataFram
         (F.abs(pos) > F.abs(prev)).alias("is_open"),
         F.greatest(F.abs(pos), F.abs(prev)).cast("long").alias("depth"),
     ).drop("__pos_before")
+    lots = persist(lots, "lots")
     numbered = chunked_row_number(lots, [*book, "depth"], chunk, ["row_no", "lot_no"], "__ordinal")
     # Openers hold the odd positions at their depth; a failure here would mean
     # the input order is not total within the book.
@@ -149,43 +155,68 @@ def match_lifo(fills: DataFrame, book: Sequence[str] = ACCOUNT_BOOK) -> DataFram
     )
 
 
-def _leg(prefix: str) -> list[Column]:
+LOT_FIELDS = ["file_name", "row_no", "lot_no", "contract", "trade_date", "trade_time", "side", "price", "offset_flag", "fee_per_lot"]
+
+
+def pair_legs(matched: DataFrame, book: Sequence[str] = ACCOUNT_BOOK) -> DataFrame:
+    """One row per round trip or still-open lot, from one exchange of the lots.
+
+    Lots sharing ``book + depth + pair_no`` are an opener and, if it was
+    closed, its closer. ``legs`` is 2 for a round trip and 1 for an open lot;
+    ``o`` and ``c`` hold the opening and closing lot's fields.
+    """
+    lot = F.struct(*[F.col(c) for c in LOT_FIELDS])
+    return matched.groupBy(*book, "depth", "pair_no").agg(
+        F.count(F.lit(1)).alias("legs"),
+        F.max_by(lot, F.col("is_open")).alias("o"),
+        F.min_by(lot, F.col("is_open")).alias("c"),
+    )
+
+
+def _leg(prefix: str, src: str) -> list[Column]:
     return [
-        F.col("trade_date").alias(f"{prefix}_date"),
-        F.col("trade_time").alias(f"{prefix}_time"),
-        F.col("side").alias(f"{prefix}_side"),
-        F.col("price").alias(f"{prefix}_price"),
-        F.col("offset_flag").alias(f"{prefix}_flag"),
-        F.col("fee_per_lot").alias(f"{prefix}_fee"),
-        F.col("file_name").alias(f"{prefix}_file_name"),
-        F.col("row_no").alias(f"{prefix}_row_no"),
-        F.col("lot_no").cast("int").alias(f"{prefix}_lot_no"),
+        F.col(f"{src}.trade_date").alias(f"{prefix}_date"),
+        F.col(f"{src}.trade_time").alias(f"{prefix}_time"),
+        F.col(f"{src}.side").alias(f"{prefix}_side"),
+        F.col(f"{src}.price").alias(f"{prefix}_price"),
+        F.col(f"{src}.offset_flag").alias(f"{prefix}_flag"),
+        F.col(f"{src}.fee_per_lot").alias(f"{prefix}_fee"),
+        F.col(f"{src}.file_name").alias(f"{prefix}_file_name"),
+        F.col(f"{src}.row_no").alias(f"{prefix}_row_no"),
+        F.col(f"{src}.lot_no").cast("int").alias(f"{prefix}_lot_no"),
     ]
 
 
-def lifo_pairs(matched: DataFrame, book: Sequence[str] = ACCOUNT_BOOK) -> DataFrame:
-    """One row per round trip: both legs, the opener's contract and ``pnl``.
+def pairs_from_legs(legs: DataFrame, book: Sequence[str] = ACCOUNT_BOOK) -> DataFrame:
+    """Round trips: both legs, the opener's contract and ``pnl``.
 
     ``pnl`` = close price - open price when the opener bought, else the
     reverse: gross index points per lot, fees not subtracted.
     """
-    keys = [*book, "depth", "pair_no"]
-    opens = matched.filter(F.col("is_open")).select(
-        *keys, *[c for c in ["account", "contract"] if c not in keys], *_leg("open")
+    extra = [F.col("o.contract").alias("contract")] if "contract" not in book else []
+    pairs = legs.filter(F.col("legs") == 2).select(
+        *book, "depth", "pair_no", *extra, *_leg("open", "o"), *_leg("close", "c")
     )
-    closes = matched.filter(~F.col("is_open")).select(*keys, *_leg("close"))
-    pairs = opens.join(closes, keys)
     pnl = F.when(
         F.col("open_side") == BUY, F.col("close_price") - F.col("open_price")
     ).otherwise(F.col("open_price") - F.col("close_price"))
     return pairs.withColumn("pnl", pnl)
 
 
-def lifo_open_lots(matched: DataFrame, book: Sequence[str] = ACCOUNT_BOOK) -> DataFrame:
+def open_lots_from_legs(legs: DataFrame, book: Sequence[str] = ACCOUNT_BOOK) -> DataFrame:
     """Lots never closed, with ``depth`` 1 for the oldest open lot of the book."""
-    keys = [*book, "depth", "pair_no"]
-    closes = matched.filter(~F.col("is_open")).select(*keys)
-    return matched.filter(F.col("is_open")).join(closes, keys, "left_anti")
+    fields = [F.col(f"o.{c}").alias(c) for c in LOT_FIELDS if c not in book]
+    return legs.filter(F.col("legs") == 1).select(*book, *fields, "depth")
+
+
+def lifo_pairs(matched: DataFrame, book: Sequence[str] = ACCOUNT_BOOK) -> DataFrame:
+    """Round trips of matched lots (see ``pairs_from_legs``)."""
+    return pairs_from_legs(pair_legs(matched, book), book)
+
+
+def lifo_open_lots(matched: DataFrame, book: Sequence[str] = ACCOUNT_BOOK) -> DataFrame:
+    """Open lots of matched lots (see ``open_lots_from_legs``)."""
+    return open_lots_from_legs(pair_legs(matched, book), book)
 
 
 LEDGER_COLUMNS = [

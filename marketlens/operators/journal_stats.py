@@ -50,8 +50,21 @@ def overnight_stats(pairs: DataFrame, fills: DataFrame, book: Sequence[str] = AC
     )
 
 
+def _sign(side: F.Column) -> F.Column:
+    return F.when(side == BUY, F.lit(1)).otherwise(F.lit(-1))
+
+
+def lot_moves(legs: DataFrame) -> DataFrame:
+    """Every single lot once: ``account``, ``trade_date``, ``sign`` (+1 buy, -1 sell)."""
+    opened = legs.select("account", F.col("o.trade_date").alias("trade_date"), _sign(F.col("o.side")).alias("sign"))
+    closed = legs.filter(F.col("legs") == 2).select(
+        "account", F.col("c.trade_date").alias("trade_date"), _sign(F.col("c.side")).alias("sign")
+    )
+    return opened.unionByName(closed)
+
+
 def position_status(
-    matched: DataFrame, pairs: DataFrame, open_lots: DataFrame, book: Sequence[str] = ACCOUNT_BOOK
+    legs: DataFrame, pairs: DataFrame, open_lots: DataFrame, book: Sequence[str] = ACCOUNT_BOOK
 ) -> DataFrame:
     """Per book: flat / long / short, open lot count, as-of date, last fill date.
 
@@ -59,7 +72,10 @@ def position_status(
     date of their last pair in closing order.
     """
     book = list(book)
-    last_fill = matched.groupBy(*book).agg(F.max("trade_date").alias("last_fill_date"))
+    # The book's last lot is the opener or closer of one of its legs.
+    last_fill = legs.groupBy(*book).agg(
+        F.max(F.greatest(F.col("o.trade_date"), F.col("c.trade_date"))).alias("last_fill_date")
+    )
     opened = open_lots.groupBy(*book).agg(
         F.count(F.lit(1)).alias("open_lots"),
         F.max_by("side", "depth").alias("__side"),
@@ -247,7 +263,7 @@ def account_activity(rows: DataFrame, product: str = PRODUCT) -> DataFrame:
     )
 
 
-def journal_daily_replay(matched: DataFrame, pairs: DataFrame, calendar: DataFrame) -> DataFrame:
+def journal_daily_replay(legs: DataFrame, pairs: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per account and session from its first to last fill date: end-of-day state.
 
     State after all lots dated on or before the day: ``open_lots``, ``side``,
@@ -257,20 +273,21 @@ def journal_daily_replay(matched: DataFrame, pairs: DataFrame, calendar: DataFra
     """
     # Undated lots sort before every dated one, so they count from the first day.
     undated = F.lit(UNDATED).cast("date")
-    lot_moves = matched.groupBy("account", F.coalesce("trade_date", undated).alias("trade_date")).agg(
+    moves = lot_moves(legs)
+    day_moves = moves.groupBy("account", F.coalesce("trade_date", undated).alias("trade_date")).agg(
         F.sum("sign").alias("net")
     )
     closed = pairs.groupBy("account", F.coalesce("close_date", undated).alias("trade_date")).agg(
         F.sum("pnl").alias("pnl"), F.count(F.lit(1)).alias("closed")
     )
-    span = matched.groupBy("account").agg(F.min("trade_date").alias("first"), F.max("trade_date").alias("last"))
+    span = moves.groupBy("account").agg(F.min("trade_date").alias("first"), F.max("trade_date").alias("last"))
     sessions = calendar.select("trade_date").distinct().withColumn("is_session", F.lit(True))
     days = (
         span.select("account", F.explode(F.sequence("first", "last")).alias("trade_date"))
         .join(sessions, "trade_date")
     )
     changes = (
-        lot_moves.join(closed, ["account", "trade_date"], "full")
+        day_moves.join(closed, ["account", "trade_date"], "full")
         .join(days, ["account", "trade_date"], "full")
         .filter(F.col("trade_date").isNotNull())
     )

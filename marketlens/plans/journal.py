@@ -3,7 +3,7 @@
 ``trade_journal`` cleans the statement rows, pairs single lots
 last-in-first-out per account and writes the ledger (one folder per
 account, closing order), the open lots, the position status and the
-overnight statistics. The matched lots are written once to shared storage
+overnight statistics. The pair legs are written once to shared storage
 and every output is derived from that table, so the matching runs once and
 later stages restart from it rather than from the raw statements.
 """
@@ -22,7 +22,7 @@ from marketlens.functions import first_valid_iso_date, statement_date, strip_uni
 from marketlens.operators import journal as J
 from marketlens.operators import journal_stats as JS
 from marketlens.operators.sessions import CalendarIndex
-from marketlens.storage import new_output_dir
+from marketlens.storage import TableCache, new_output_dir
 
 
 def statement_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,26 +32,34 @@ def statement_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 @dataclass
 class Journal:
     fills: DataFrame
-    matched: DataFrame
+    legs: DataFrame
     pairs: DataFrame
     open_lots: DataFrame
     book: tuple[str, ...]
 
 
+def _from_legs(fills: DataFrame, legs: DataFrame, book: Sequence[str]) -> Journal:
+    return Journal(fills, legs, J.pairs_from_legs(legs, book), J.open_lots_from_legs(legs, book), tuple(book))
+
+
 def build_journal(rows: DataFrame, book: Sequence[str] = J.ACCOUNT_BOOK, product: str = J.PRODUCT) -> Journal:
-    """Match the statement rows; nothing runs until an output is used."""
+    """Match the statement rows.
+
+    The normalized fills and the single lots are persisted under the shared
+    checkpoint folder as the matching goes (see ``TableCache``); the outputs
+    stay lazy until used.
+    """
+    spark = rows.sparkSession
     fills = J.journal_fills(rows, product)
-    matched = J.match_lifo(fills, book)
-    return Journal(fills, matched, J.lifo_pairs(matched, book), J.lifo_open_lots(matched, book), tuple(book))
+    legs = J.pair_legs(J.match_lifo(fills, book, TableCache(spark)), book)
+    return _from_legs(fills, legs, book)
 
 
 def materialize(journal: Journal, spark: SparkSession, out_dir: str) -> Journal:
-    """Write the matched lots once and rebuild every output from that table."""
-    path = f"{out_dir}/matched_lots"
-    journal.matched.write.mode("overwrite").parquet(path)
-    matched = spark.read.parquet(path)
-    book = journal.book
-    return Journal(journal.fills, matched, J.lifo_pairs(matched, book), J.lifo_open_lots(matched, book), book)
+    """Write the pair legs once and rebuild every output from that table."""
+    path = f"{out_dir}/legs"
+    journal.legs.write.mode("overwrite").parquet(path)
+    return _from_legs(journal.fills, spark.read.parquet(path), journal.book)
 
 
 def write_ledger(pairs: DataFrame, path: str, book: Sequence[str] = J.ACCOUNT_BOOK, fmt: str = "parquet") -> DataFrame:
@@ -88,12 +96,12 @@ EXPORT_COLUMNS = [
 def run_trade_journal(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, book: Sequence[str] = J.ACCOUNT_BOOK
 ) -> Journal:
-    """The full journal job: matched lots, ledger, open lots, status and statistics."""
+    """The full journal job: pair legs, ledger, open lots, status and statistics."""
     out_dir = out_dir or new_output_dir(spark, "trade-journal")
     journal = materialize(build_journal(statement_rows(spark, data_dir), book), spark, out_dir)
     write_ledger(journal.pairs, f"{out_dir}/ledger", book)
     journal.open_lots.write.mode("overwrite").parquet(f"{out_dir}/open_lots")
-    JS.position_status(journal.matched, journal.pairs, journal.open_lots, book).write.mode("overwrite").parquet(
+    JS.position_status(journal.legs, journal.pairs, journal.open_lots, book).write.mode("overwrite").parquet(
         f"{out_dir}/position_status"
     )
     JS.overnight_stats(journal.pairs, journal.fills, book).write.mode("overwrite").parquet(
@@ -184,7 +192,7 @@ def overnight_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def position_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account: flat, long or short, open lots, as-of date and last fill date."""
     j = build_journal(statement_rows(spark, data_dir))
-    return JS.position_status(j.matched, j.pairs, j.open_lots)
+    return JS.position_status(j.legs, j.pairs, j.open_lots)
 
 
 def realized_pnl_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,7 +242,7 @@ def account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def journal_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account and session between its first and last fill: end-of-day position."""
     j = build_journal(statement_rows(spark, data_dir))
-    return JS.journal_daily_replay(j.matched, j.pairs, tables.load(spark, data_dir, "session_days"))
+    return JS.journal_daily_replay(j.legs, j.pairs, tables.load(spark, data_dir, "session_days"))
 
 
 def approx_pair_pnl_quantiles(

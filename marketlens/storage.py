@@ -83,3 +83,27 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+class TableCache:
+    """Persist intermediate tables as Parquet under a shared folder of this run.
+
+    Calling it with a DataFrame and a name writes the rows once and returns
+    a DataFrame reading them back: later stages that read an input twice
+    scan the written table instead of recomputing it, and a lost executor
+    recomputes from the table rather than from the raw inputs.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        self.spark = spark
+        self.root = root or new_output_dir(spark, "stages")
+
+    def __call__(self, df, name: str):
+        path = f"{self.root}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+
+def no_cache(df, name: str):
+    """A stand-in for ``TableCache`` that keeps the plan lazy."""
+    return df
