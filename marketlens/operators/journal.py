@@ -25,7 +25,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions import fail_unless, statement_date, strip_unicode_space
+from marketlens.functions import cell_date, fail_unless, first_valid_iso_date, statement_date, strip_unicode_space
 from marketlens.operators.ordering import chunked_row_number, chunked_running_sum
 from marketlens.storage import no_cache
 
@@ -70,21 +70,27 @@ def last_rows(rows: DataFrame) -> DataFrame:
     return rows.groupBy("account", "file_name").agg(F.max("row_no").alias("last_row_no"))
 
 
-def normalize_fills(rows: DataFrame, product: str = PRODUCT) -> DataFrame:
+def normalize_fills(rows: DataFrame, product: str = PRODUCT, file_date: str | None = None) -> DataFrame:
     """Fills of ``product`` with lots above 0, dated and stripped, with fee per lot.
 
     ``trade_date`` is the first valid yyyy-mm-dd in the file name (daily
     statements), else the date cell read as yyyy-mm-dd, yyyymmdd or a
     spreadsheet day serial. Side and flag lose every Unicode white-space
     character. Extra input columns (``fill_no``, ``landed_at``) are kept.
+    ``file_date`` names a column already holding the file name's date.
     """
     kept = rows.filter(F.col("contract").contains(product) & (F.col("lots") > 0))
+    date = (
+        F.coalesce(F.col(file_date), cell_date(F.col("trade_date")))
+        if file_date
+        else statement_date(F.col("file_name"), F.col("trade_date"))
+    )
     return kept.select(
         "account",
         "file_name",
         "row_no",
         "contract",
-        statement_date(F.col("file_name"), F.col("trade_date")).alias("trade_date"),
+        date.alias("trade_date"),
         "trade_time",
         strip_unicode_space("side").alias("side"),
         "price",
@@ -96,8 +102,15 @@ def normalize_fills(rows: DataFrame, product: str = PRODUCT) -> DataFrame:
 
 
 def journal_fills(rows: DataFrame, product: str = PRODUCT) -> DataFrame:
-    """Statement rows to the fills the journal matches."""
-    return normalize_fills(clean_statement_rows(rows), product)
+    """Statement rows to the fills the journal matches.
+
+    Exact repeats collapse and each file's total row drops; the date in a
+    file's name is parsed once per file, on the per-file table.
+    """
+    distinct = rows.dropDuplicates()
+    files = last_rows(rows).withColumn("__file_date", first_valid_iso_date("file_name"))
+    kept = distinct.join(files, ["account", "file_name"]).filter(F.col("row_no") < F.col("last_row_no"))
+    return normalize_fills(kept, product, file_date="__file_date")
 
 
 def expand_lots(fills: DataFrame) -> DataFrame:

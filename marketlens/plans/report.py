@@ -122,18 +122,17 @@ def segment_series(t: MarketTables, dates: Sequence[dt.date], cfg: ReportSetting
     """Long per-session segment turnover: ``trade_date``, ``segment``, ``segment_yi``."""
     csi = T.index_turnover(t.index_bars, dates, cfg.index_symbol)
     if cfg.boards_by_name:
-        boards = T.board_turnover_by_name(t.board_bars, dates, [cfg.micro_cap_name, cfg.hundred_yuan_name])
-        micro = boards.filter(F.col("name") == cfg.micro_cap_name)
-        hundred = boards.filter(F.col("name") == cfg.hundred_yuan_name)
+        key, micro, hundred = "name", cfg.micro_cap_name, cfg.hundred_yuan_name
+        boards = T.board_turnover_by_name(t.board_bars, dates, [micro, hundred])
     else:
-        boards = T.board_turnover(t.board_bars, dates, [cfg.micro_cap_board, cfg.hundred_yuan_board])
-        micro = boards.filter(F.col("symbol") == cfg.micro_cap_board)
-        hundred = boards.filter(F.col("symbol") == cfg.hundred_yuan_board)
+        key, micro, hundred = "symbol", cfg.micro_cap_board, cfg.hundred_yuan_board
+        boards = T.board_turnover(t.board_bars, dates, [micro, hundred])
+    # Both boards come from one scan; each row is labelled with its segment.
+    label = F.when(F.col(key) == F.lit(micro), F.lit("micro_cap")).otherwise(F.lit("hundred_yuan"))
+    board_segments = boards.select("trade_date", label.alias("segment"), F.col("amount_yi").alias("segment_yi"))
     top = top_n_turnover_series(t, dates, cfg)
     sessions = S.dates_frame(t.calendar.sparkSession, dates)
-    return T.segment_frame(
-        sessions, {"csi300": csi, "micro_cap": micro, "hundred_yuan": hundred, "top20": top}
-    )
+    return T.segment_frame(sessions, {"csi300": csi, "top20": top}).unionByName(board_segments)
 
 
 def exchange_totals(t: MarketTables, dates: Sequence[dt.date], cfg: ReportSettings) -> DataFrame:
