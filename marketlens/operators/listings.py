@@ -131,3 +131,24 @@ def latest_quotes(quotes: DataFrame) -> DataFrame:
         F.max_by(F.struct(*cols), rank).alias("__row")
     )
     return latest.select("trade_date", "board", "symbol", "__row.*")
+
+
+def live_snapshot(quotes: DataFrame, start, as_of) -> DataFrame:
+    """The listing snapshot as the live feed shows it at ``as_of``.
+
+    Keeps the fetches of ``as_of``'s day made from ``start`` up to ``as_of``
+    (both local timestamps) and, per board and stock, the latest of them
+    (a fetch with a turnover rate beats one without), in the bar layout with
+    the quote time beside it: ``trade_date``, ``board``, the twelve bar
+    columns and ``fetched_at``. The day is a literal, so the scan reads only
+    that day's partition or row groups.
+    """
+    day = as_of.date()
+    fetched = F.col("fetched_at")
+    today = quotes.filter(
+        (F.col("trade_date") == F.lit(day))
+        & (fetched >= F.lit(start).cast("timestamp_ntz"))
+        & (fetched <= F.lit(as_of).cast("timestamp_ntz"))
+    )
+    latest = latest_quotes(today.select("trade_date", *BAR_LIKE_COLUMNS, "board", "fetched_at"))
+    return latest.select("trade_date", "board", *BAR_LIKE_COLUMNS, "fetched_at")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -139,6 +140,20 @@ def quote_to_bar(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.quote_to_bar(_load(spark, data_dir, "quote_snapshots"))
 
 
+def live_snapshot_today(
+    spark: SparkSession, data_dir: str, as_of: str = S.DEFAULT_AS_OF, start_hour: int = 0
+) -> DataFrame:
+    """Today's listing snapshot from the quote feed, conformed to the bar layout.
+
+    "Today" is ``as_of``'s date: per board and stock, the newest quote fetched
+    that day from ``start_hour`` up to ``as_of``. Past days come from the
+    stored snapshots and their backfill instead (``snapshot_backfill``).
+    """
+    t = S.to_datetime(as_of)
+    start = dt.datetime.combine(t.date(), dt.time(hour=start_hour))
+    return L.live_snapshot(_load(spark, data_dir, "quote_snapshots"), start, t)
+
+
 def quote_fill_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot day and board: rows still missing their measures."""
     return L.fill_progress(_load(spark, data_dir, "quote_snapshots"))

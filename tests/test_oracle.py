@@ -35,6 +35,7 @@ QUERIES = {
     "listing_union": market.listing_union,
     "quote_to_bar": market.quote_to_bar,
     "quote_fill_progress": market.quote_fill_progress,
+    "live_snapshot_today": market.live_snapshot_today,
     "snapshot_backfill": market.snapshot_backfill,
     "fill_normalize": journal.fill_normalize,
     "lot_expand": journal.lot_expand,
