@@ -105,10 +105,16 @@ def journal_fills(rows: DataFrame, product: str = PRODUCT) -> DataFrame:
     """Statement rows to the fills the journal matches.
 
     Exact repeats collapse and each file's total row drops; the date in a
-    file's name is parsed once per file, on the per-file table.
+    file's name is parsed once per file, on the per-file table. Rows are
+    exchanged once, on ``(account, file_name)``: the de-duplication (its
+    keys include both) and the per-file maximum reuse that partitioning, so
+    no exchange on all columns is needed. A file is one statement workbook,
+    so a partition holds at most one sheet's rows per file however large an
+    account grows.
     """
-    distinct = rows.dropDuplicates()
-    files = last_rows(rows).withColumn("__file_date", first_valid_iso_date("file_name"))
+    by_file = rows.repartition("account", "file_name")
+    distinct = by_file.dropDuplicates()
+    files = last_rows(by_file).withColumn("__file_date", first_valid_iso_date("file_name"))
     kept = distinct.join(files, ["account", "file_name"]).filter(F.col("row_no") < F.col("last_row_no"))
     return normalize_fills(kept, product, file_date="__file_date")
 
@@ -135,7 +141,7 @@ def match_lifo(
     ``book + depth + pair_no``). Lots are ordered per book by
     ``(trade_date, file_name, row_no, lot_no)``. A side other than 买 or 卖
     fails the job. ``persist`` (for example a ``TableCache``) stores the two
-    tables that the chunked sums read twice.
+    fill-level tables that the chunked sums read twice.
     """
     book = list(book)
     sd = F.coalesce(F.col("trade_date"), F.lit(UNDATED).cast("date"))
@@ -145,6 +151,9 @@ def match_lifo(
     positioned = chunked_running_sum(
         fills, book, chunk, ["row_no"], F.col("sign") * F.col("lots"), "__pos_before"
     )
+    # Stored per fill, not per lot: both reads below re-split it, which costs
+    # less than writing and reading every single lot.
+    positioned = persist(positioned, "positioned")
     lots = positioned.withColumn("lot_no", F.explode(F.sequence(F.lit(1), F.col("lots"))))
     prev = F.col("__pos_before") + F.col("sign") * (F.col("lot_no") - 1)
     pos = prev + F.col("sign")
@@ -153,7 +162,6 @@ def match_lifo(
         (F.abs(pos) > F.abs(prev)).alias("is_open"),
         F.greatest(F.abs(pos), F.abs(prev)).cast("long").alias("depth"),
     ).drop("__pos_before")
-    lots = persist(lots, "lots")
     numbered = chunked_row_number(lots, [*book, "depth"], chunk, ["row_no", "lot_no"], "__ordinal")
     # Openers hold the odd positions at their depth; a failure here would mean
     # the input order is not total within the book.

@@ -27,19 +27,21 @@ def overnight_trades(pairs: DataFrame) -> DataFrame:
     return pairs.filter(~F.col("open_date").eqNullSafe(F.col("close_date")))
 
 
-def overnight_stats(pairs: DataFrame, fills: DataFrame, book: Sequence[str] = ACCOUNT_BOOK) -> DataFrame:
+def overnight_stats(pairs: DataFrame, books: DataFrame, book: Sequence[str] = ACCOUNT_BOOK) -> DataFrame:
     """Per book with a kept fill: overnight pairs, wins, win rate (%) and P&L.
 
-    ``win_rate`` is rounded to 2 places and is NULL without overnight pairs;
-    ``pnl`` is rounded to 4 places and is 0 without them.
+    ``books`` is any table holding the book columns of every book with a
+    kept fill: the fills, or the pair legs (every lot is the opener of one
+    leg or the closer of one). ``win_rate`` is rounded to 2 places and is
+    NULL without overnight pairs; ``pnl`` is rounded to 4 places and is 0
+    without them.
     """
     stats = overnight_trades(pairs).groupBy(*book).agg(
         F.count(F.lit(1)).alias("pairs"),
         F.count_if(_win()).alias("wins"),
         F.sum("pnl").alias("pnl"),
     )
-    books = fills.select(*book).distinct()
-    joined = books.join(stats, list(book), "left")
+    joined = books.select(*book).distinct().join(stats, list(book), "left")
     pairs_n = F.coalesce(F.col("pairs"), F.lit(0)).cast("long")
     return joined.select(
         *book,

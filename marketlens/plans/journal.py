@@ -42,26 +42,24 @@ def _from_legs(fills: DataFrame, legs: DataFrame, book: Sequence[str]) -> Journa
     return Journal(fills, legs, J.pairs_from_legs(legs, book), J.open_lots_from_legs(legs, book), tuple(book))
 
 
-def build_journal(rows: DataFrame, book: Sequence[str] = J.ACCOUNT_BOOK, product: str = J.PRODUCT) -> Journal:
+def build_journal(
+    rows: DataFrame, book: Sequence[str] = J.ACCOUNT_BOOK, product: str = J.PRODUCT, out_dir: str | None = None
+) -> Journal:
     """Match the statement rows.
 
-    The normalized fills and the single lots are persisted under the shared
-    checkpoint folder as the matching goes (see ``TableCache``); the outputs
-    stay lazy until used.
+    The normalized fills, the positioned fills and the pair legs are written
+    to ``out_dir`` (default: a new folder under the shared checkpoint folder)
+    as the matching goes (see ``TableCache``). Pairs, open lots and every
+    statistic read the stored legs, so the matching runs once however many
+    outputs use it, and a lost executor recomputes from those tables.
     """
     spark = rows.sparkSession
+    cache = TableCache(spark, out_dir)
     fills = J.journal_fills(rows, product)
-    legs = J.pair_legs(J.match_lifo(fills, book, TableCache(spark)), book)
+    legs = cache(J.pair_legs(J.match_lifo(fills, book, cache), book), "legs")
     return _from_legs(fills, legs, book)
 
 
-def materialize(journal: Journal, spark: SparkSession, out_dir: str) -> Journal:
-    """Write the pair legs once and rebuild every output from that table."""
-    path = f"{out_dir}/legs"
-    journal.legs.write.mode("overwrite").parquet(path)
-    return _from_legs(journal.fills, spark.read.parquet(path), journal.book)
-
-
 def write_ledger(pairs: DataFrame, path: str, book: Sequence[str] = J.ACCOUNT_BOOK, fmt: str = "parquet") -> DataFrame:
     """Write the ledger one folder per account, rows in closing order.
 
@@ -98,13 +96,13 @@ def run_trade_journal(
 ) -> Journal:
     """The full journal job: pair legs, ledger, open lots, status and statistics."""
     out_dir = out_dir or new_output_dir(spark, "trade-journal")
-    journal = materialize(build_journal(statement_rows(spark, data_dir), book), spark, out_dir)
+    journal = build_journal(statement_rows(spark, data_dir), book, out_dir=out_dir)
     write_ledger(journal.pairs, f"{out_dir}/ledger", book)
     journal.open_lots.write.mode("overwrite").parquet(f"{out_dir}/open_lots")
     JS.position_status(journal.legs, journal.pairs, journal.open_lots, book).write.mode("overwrite").parquet(
         f"{out_dir}/position_status"
     )
-    JS.overnight_stats(journal.pairs, journal.fills, book).write.mode("overwrite").parquet(
+    JS.overnight_stats(journal.pairs, journal.legs, book).write.mode("overwrite").parquet(
         f"{out_dir}/overnight_stats"
     )
     return journal
@@ -186,7 +184,7 @@ def overnight_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 def overnight_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account: overnight pairs, wins, win rate (%) and P&L."""
     j = build_journal(statement_rows(spark, data_dir))
-    return JS.overnight_stats(j.pairs, j.fills)
+    return JS.overnight_stats(j.pairs, j.legs)
 
 
 def position_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,7 +92,7 @@ def test_bad_side_fails_the_job(spark):
 
 
 def _brute_force(fills):
-    """The reference semantics: one stack per account, walked fill by fill, lot by lot."""
+    """The plain semantics: one stack per account, walked fill by fill, lot by lot."""
     out, stacks = [], {}
     for acct, fname, row, contract, date, side, price, lots in sorted(fills, key=lambda f: (f[0], f[4], f[1], f[2])):
         stack = stacks.setdefault(acct, [])
