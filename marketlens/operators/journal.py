@@ -130,8 +130,17 @@ def _side_sign(side: Column) -> Column:
     return F.when(side == BUY, F.lit(1)).when(side == SELL, F.lit(-1)).otherwise(F.raise_error(message).cast("int"))
 
 
+def fill_order_key(date: str = "trade_date", file_name: str = "file_name", row_no: str = "row_no") -> Column:
+    """A fill's place in its book's order, as one comparable struct."""
+    sd = F.coalesce(F.col(date), F.lit(UNDATED).cast("date"))
+    return F.struct(sd.alias("date"), F.col(file_name).alias("file_name"), F.col(row_no).alias("row_no"))
+
+
 def match_lifo(
-    fills: DataFrame, book: Sequence[str] = ACCOUNT_BOOK, persist: Callable[[DataFrame, str], DataFrame] = no_cache
+    fills: DataFrame,
+    book: Sequence[str] = ACCOUNT_BOOK,
+    persist: Callable[[DataFrame, str], DataFrame] = no_cache,
+    carried: DataFrame | None = None,
 ) -> DataFrame:
     """Single lots with their LIFO role.
 
@@ -142,6 +151,13 @@ def match_lifo(
     ``(trade_date, file_name, row_no, lot_no)``. A side other than 买 or 卖
     fails the job. ``persist`` (for example a ``TableCache``) stores the two
     fill-level tables that the chunked sums read twice.
+
+    ``carried`` continues earlier matching: the lots a book still held open
+    (book columns, ``LOT_FIELDS`` and ``depth``), all of which come before
+    every fill. The book then starts at the position they add up to, a
+    carried lot is the first opener at its depth, and the output keeps only
+    the book columns, ``LOT_FIELDS``, ``sign``, ``is_open``, ``depth`` and
+    ``pair_no``, carried lots included.
     """
     book = list(book)
     sd = F.coalesce(F.col("trade_date"), F.lit(UNDATED).cast("date"))
@@ -151,6 +167,14 @@ def match_lifo(
     positioned = chunked_running_sum(
         fills, book, chunk, ["row_no"], F.col("sign") * F.col("lots"), "__pos_before"
     )
+    if carried is not None:
+        # One row per book: the position the carried lots add up to.
+        start = carried.groupBy(*book).agg(F.sum(_side_sign(F.col("side"))).cast("long").alias("__start"))
+        positioned = (
+            positioned.join(start, book, "left")
+            .withColumn("__pos_before", F.col("__pos_before") + F.coalesce(F.col("__start"), F.lit(0)))
+            .drop("__start")
+        )
     # Stored per fill, not per lot: both reads below re-split it, which costs
     # less than writing and reading every single lot.
     positioned = persist(positioned, "positioned")
@@ -163,6 +187,23 @@ def match_lifo(
         F.greatest(F.abs(pos), F.abs(prev)).cast("long").alias("depth"),
     ).drop("__pos_before")
     numbered = chunked_row_number(lots, [*book, "depth"], chunk, ["row_no", "lot_no"], "__ordinal")
+    if carried is not None:
+        # At a depth holding a carried lot, that lot was the first opener.
+        held = start.select(*book, F.abs("__start").alias("__held"))
+        shift = F.when(F.col("depth") <= F.coalesce(F.col("__held"), F.lit(0)), F.lit(1)).otherwise(F.lit(0))
+        kept = [*book, *[c for c in LOT_FIELDS if c not in book], "sign", "is_open", "depth", "__ordinal"]
+        numbered = (
+            numbered.join(held, book, "left").withColumn("__ordinal", F.col("__ordinal") + shift).select(*kept)
+        )
+        carried_lots = carried.select(
+            *book,
+            *[c for c in LOT_FIELDS if c not in book],
+            _side_sign(F.col("side")).alias("sign"),
+            F.lit(True).alias("is_open"),
+            F.col("depth").cast("long").alias("depth"),
+            F.lit(1).cast("long").alias("__ordinal"),
+        )
+        numbered = numbered.unionByName(carried_lots)
     # Openers hold the odd positions at their depth; a failure here would mean
     # the input order is not total within the book.
     alternating = fail_unless(

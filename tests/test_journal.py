@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.operators import journal as J
 from marketlens.operators import journal_stats as JS
@@ -133,6 +134,31 @@ def test_random_books_match_a_stack(spark, seed):
     assert len(sides) == J.open_lots_from_legs(legs).select("account").distinct().count()
 
 
+@pytest.mark.parametrize("seed", [4, 5, 6])
+def test_matching_continues_from_carried_open_lots(spark, seed):
+    rng = random.Random(seed)
+    fills = []
+    for acct in ("A", "B", "C", "D"):
+        for f in range(rng.randint(1, 6)):
+            day = dt.date(2025, 1, 1) + dt.timedelta(days=f)
+            fname = f"交易明细_{day:%Y-%m-%d}.xlsx"
+            for row in range(rng.randint(1, 8)):
+                fills.append((acct, fname, row, "IM2503", day.isoformat(), rng.choice("买卖"), float(rng.randint(5000, 5100)), rng.randint(1, 4)))
+    data = [(a, fn, r, c, d, "09:30:00", s, p, "开", n, 10.0 * n) for a, fn, r, c, d, s, p, n in fills]
+    norm = J.normalize_fills(spark.createDataFrame(data, ROW_SCHEMA))
+    cut = dt.date(2025, 1, 1) + dt.timedelta(days=rng.randint(0, 4))
+    # The earlier days are matched first; the later ones continue from the lots left open.
+    first = J.pair_legs(J.match_lifo(norm.filter(F.col("trade_date") <= F.lit(cut))))
+    carried = J.open_lots_from_legs(first)
+    later = J.pair_legs(J.match_lifo(norm.filter(F.col("trade_date") > F.lit(cut)), carried=carried))
+    cols = ["account", "open_file_name", "open_row_no", "open_lot_no", "close_file_name", "close_row_no", "close_lot_no", "pnl"]
+    pairs = J.pairs_from_legs(first).select(*cols).unionByName(J.pairs_from_legs(later).select(*cols))
+    expected_pairs, expected_open = _brute_force(fills)
+    assert sorted(tuple(r) for r in pairs.collect()) == expected_pairs
+    opens = J.open_lots_from_legs(later).select("account", "file_name", "row_no", "lot_no", "depth")
+    assert sorted(tuple(r) for r in opens.collect()) == expected_open
+
+
 def test_dates_from_file_names_and_cells(spark):
     rows = spark.createDataFrame(
         [
