@@ -276,6 +276,24 @@ def board_turnover(
     return T.board_turnover(t.board_bars, report_dates(t, ReportSettings(**settings)), boards)
 
 
+def board_turnover_by_name(
+    spark: SparkSession,
+    data_dir: str,
+    names: Sequence[str] = (T.MICRO_CAP_NAME, T.HUNDRED_YUAN_NAME),
+    as_of: str = S.DEFAULT_AS_OF,
+) -> DataFrame:
+    """Boards chosen by exact name, turnover in yi per draft session.
+
+    The draft report finds its boards by name rather than code; this is that
+    series on its own (``name``, ``trade_date``, ``amount_yi``, NULL on a
+    session without the board), so the name-to-board mapping can be checked
+    session by session. A name holding differing rows on one day fails.
+    """
+    t = MarketTables.load(spark, data_dir)
+    cfg = ReportSettings(**{**DRAFT.__dict__, "as_of": as_of})
+    return T.board_turnover_by_name(t.board_bars, report_dates(t, cfg), list(names))
+
+
 def _period_sessions(t: MarketTables, first: str, last: str) -> DataFrame:
     return S.session_range(t.calendar, first, last)
 

@@ -22,6 +22,7 @@ QUERIES = {
     "snapshot_readiness": report.snapshot_readiness,
     "index_turnover": report.index_turnover,
     "board_turnover": report.board_turnover,
+    "board_turnover_by_name": report.board_turnover_by_name,
     "top_n_turnover": report.top_n_turnover,
     "universe_filter": report.universe_filter,
     "calendar_align": report.calendar_align,
