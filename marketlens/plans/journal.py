@@ -63,15 +63,18 @@ def build_journal(
 def write_ledger(pairs: DataFrame, path: str, book: Sequence[str] = J.ACCOUNT_BOOK, fmt: str = "parquet") -> DataFrame:
     """Write the ledger one folder per account, rows in closing order.
 
-    Rows are numbered per account in closing order, clustered by account and
-    sorted within each task, so each account's files list its pairs in order.
-    Returns the exported columns with ``line_no``.
+    Rows are numbered per account in closing order and range-partitioned on
+    ``(book, line_no)``: a large account is split over many tasks, each
+    writing one file holding a contiguous run of its lines in order, and
+    file names follow the range order. Returns the exported columns with
+    ``line_no``.
     """
     numbered = J.number_in_closing_order(pairs, book)
     export = numbered.select("account", "line_no", *[c for c in EXPORT_COLUMNS if c not in ("account", "line_no")])
+    order = [*book, "line_no"]
     (
-        export.repartition("account")
-        .sortWithinPartitions("account", "line_no")
+        export.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
         .write.mode("overwrite")
         .partitionBy("account")
         .format(fmt)

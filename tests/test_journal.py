@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators import journal as J
 from marketlens.operators import journal_stats as JS
+from marketlens.plans.journal import write_ledger
 
 ROW_SCHEMA = (
     "account string, file_name string, row_no int, contract string, trade_date string, trade_time string, "
@@ -200,3 +203,28 @@ def test_total_row_and_repeats_are_dropped(spark):
     assert sorted(r.row_no for r in kept.collect()) == [1, 3]
     with_total_last = J.clean_statement_rows(_rows(spark, [HAND_FILLS[0], HAND_FILLS[2]]))
     assert [r.row_no for r in with_total_last.collect()] == [1]
+
+
+def test_large_account_ledger_spans_several_ordered_files(spark, tmp_path):
+    # Made-up statements: one account trading far more than the other.
+    fills = []
+    for day in range(10):
+        name = f"交易明细_2025-03-{day + 1:02d}.xlsx"
+        for row in range(40):
+            fills.append(("hot", name, row, "IM2506", "买" if row % 2 == 0 else "卖", 5000.0 + row))
+    fills += [("cold", "交易明细_2025-03-01.xlsx", r, "IM2506", s, 5000.0) for r, s in ((0, "买"), (1, "卖"))]
+    data = [(a, fn, r, c, None, "09:30:00", s, p, "开", 1, 1.0) for a, fn, r, c, s, p in fills]
+    pairs = J.pairs_from_legs(J.pair_legs(J.match_lifo(J.normalize_fills(spark.createDataFrame(data, ROW_SCHEMA)))))
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        write_ledger(pairs, str(tmp_path / "ledger"))
+    finally:
+        spark.conf.set(key, before)
+    files = sorted(glob.glob(str(tmp_path / "ledger" / "account=hot" / "*.parquet")))
+    assert len(files) > 1
+    lines = [n for f in files for n in pq.read_table(f).column("line_no").to_pylist()]
+    assert lines == list(range(1, 201))
+    cold = glob.glob(str(tmp_path / "ledger" / "account=cold" / "*.parquet"))
+    assert [n for f in cold for n in pq.read_table(f).column("line_no").to_pylist()] == [1]
