@@ -105,16 +105,15 @@ def journal_fills(rows: DataFrame, product: str = PRODUCT) -> DataFrame:
     """Statement rows to the fills the journal matches.
 
     Exact repeats collapse and each file's total row drops; the date in a
-    file's name is parsed once per file, on the per-file table. Rows are
-    exchanged once, on ``(account, file_name)``: the de-duplication (its
-    keys include both) and the per-file maximum reuse that partitioning, so
-    no exchange on all columns is needed. A file is one statement workbook,
-    so a partition holds at most one sheet's rows per file however large an
-    account grows.
+    file's name is parsed once per file, on the per-file table. Repeated
+    copies collapse map-side before the de-duplication's exchange, so a file
+    landed many times never sends all its copies to one task; the per-file
+    maximum is a partial aggregate of the raw rows (one row per file and
+    map task); it joins the distinct rows as a broadcast only when AQE
+    measures it under the broadcast threshold, else as a shuffle join.
     """
-    by_file = rows.repartition("account", "file_name")
-    distinct = by_file.dropDuplicates()
-    files = last_rows(by_file).withColumn("__file_date", first_valid_iso_date("file_name"))
+    distinct = rows.dropDuplicates()
+    files = last_rows(rows).withColumn("__file_date", first_valid_iso_date("file_name"))
     kept = distinct.join(files, ["account", "file_name"]).filter(F.col("row_no") < F.col("last_row_no"))
     return normalize_fills(kept, product, file_date="__file_date")
 

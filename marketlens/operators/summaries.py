@@ -29,9 +29,10 @@ SZSE_MIN_ROWS = 14
 
 
 def _distinct_per_day(df: DataFrame) -> DataFrame:
-    # Hash-cluster by day: the de-duplication and the per-day aggregate that
-    # follows both reuse this one exchange.
-    return df.repartition("trade_date").dropDuplicates()
+    # Repeated copies collapse map-side before any exchange, so a day that
+    # arrives many times never sends all its copies to one task; the per-day
+    # aggregate that follows shuffles only distinct rows.
+    return df.dropDuplicates()
 
 
 def szse_daily_stats(szse: DataFrame, categories: Sequence[str] = SZSE_A_CATEGORIES) -> DataFrame:
