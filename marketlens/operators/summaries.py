@@ -28,7 +28,7 @@ SSE_TURNOVER_METRIC = "成交金额"
 SZSE_MIN_ROWS = 14
 
 
-def _distinct_per_day(df: DataFrame) -> DataFrame:
+def _distinct_rows(df: DataFrame) -> DataFrame:
     # Repeated copies collapse map-side before any exchange, so a day that
     # arrives many times never sends all its copies to one task; the per-day
     # aggregate that follows shuffles only distinct rows.
@@ -41,7 +41,7 @@ def szse_daily_stats(szse: DataFrame, categories: Sequence[str] = SZSE_A_CATEGOR
     ``sz_yi`` sums the amounts of the named categories (exact text) / 1e8,
     0 when the day has none of them.
     """
-    rows = _distinct_per_day(szse)
+    rows = _distinct_rows(szse)
     return rows.groupBy("trade_date").agg(
         F.count(F.lit(1)).alias("szse_rows"),
         (
@@ -66,7 +66,7 @@ def sse_daily_stats(sse: DataFrame, metric: str = SSE_TURNOVER_METRIC) -> DataFr
     ``sh_yi`` is main board A + STAR (NULL as 0) of the lowest-``row_no``
     turnover row; NULL when the day has no such row.
     """
-    rows = _distinct_per_day(sse)
+    rows = _distinct_rows(sse)
     is_metric = F.col("metric") == F.lit(metric)
     return rows.groupBy("trade_date").agg(
         F.count(F.lit(1)).alias("sse_rows"),
