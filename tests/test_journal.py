@@ -228,3 +228,13 @@ def test_large_account_ledger_spans_several_ordered_files(spark, tmp_path):
     assert lines == list(range(1, 201))
     cold = glob.glob(str(tmp_path / "ledger" / "account=cold" / "*.parquet"))
     assert [n for f in cold for n in pq.read_table(f).column("line_no").to_pylist()] == [1]
+
+
+def test_copies_of_a_statement_spread_over_partitions_count_once(spark):
+    # Made-up monthly statement landed five times, plus its total row.
+    fills = [HAND_FILLS[0], HAND_FILLS[1], HAND_FILLS[2], (9, "合计", None, None, None, None, 4, 121.0)]
+    rows = _rows(spark, fills)
+    for _ in range(4):
+        rows = rows.unionByName(_rows(spark, fills))
+    got = J.journal_fills(rows.repartition(6)).select("row_no", "contract", "lots", "fee_per_lot").collect()
+    assert sorted(tuple(r) for r in got) == [(1, "IM2512", 2, 30.0), (3, "IM2512", 1, 31.0)]
