@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import byte_bpe, exact_dedup, language_id, mixing, simhash_dedup
+from marketlens.llm import (
+    byte_bpe,
+    exact_dedup,
+    fingerprints,
+    language_id,
+    mixing,
+    secret_scan,
+    simhash_dedup,
+    substring_dedup,
+    token_rollups,
+)
+from marketlens.llm.shared import checkpointed
+from marketlens.storage import new_output_dir
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +41,29 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc.doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds secrets, with counts and a digest of the base kinds."""
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.BASE_KINDS]
+    return secret_scan.find_secrets(documents(spark, data_dir).select("doc_id", "text")).select(
+        "doc.doc_id",
+        *counts,
+        F.sha2(listed(of_kind(*secret_scan.BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MinHash fingerprint of every document and of its edited text, with their likeness."""
+    return fingerprints.compare_with_edits(documents(spark, data_dir))
+
+
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents repeated so that sources weigh by the square root of their size, in random order."""
     docs = documents(spark, data_dir)
@@ -48,6 +83,12 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     )
 
 
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is passages of 35 words or more that stand elsewhere too."""
+    kept = substring_dedup.remove_repeats(documents(spark, data_dir))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate component of every document."""
     return simhash_dedup.near_duplicates(documents(spark, data_dir))
@@ -56,3 +97,34 @@ def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which of the documents with its text stays."""
     return exact_dedup.exact_copies(documents(spark, data_dir))
+
+
+def document_token_totals(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token totals by source, language and tokenizer version after three batches of changes.
+
+    All documents are counted by two tokenizers; exact copies are then taken out
+    again; and the word count moves from white-space words to runs of letters,
+    a revision of every remaining document. The first batch is sent twice.
+    """
+    docs = documents(spark, data_dir)
+    keys = ["doc.doc_id", "doc.source", "doc.lang"]
+    pieces = byte_bpe.encode_texts(docs, byte_bpe.read_ranks(tokenizer_dir)).select(*keys, byte_bpe.token_count("tokens").alias("bpe"), F.regexp_count("doc.text", F.lit(r"\S+")).alias("words"), F.regexp_count("doc.text", F.lit(r"\p{L}+")).alias("letters"))
+    counts = checkpointed(pieces)
+    copies = exact_dedup.exact_copies(docs).where("NOT kept").select("doc_id").distinct()
+    gone = counts.join(copies, "doc_id", "left_semi")
+    stay = counts.join(copies, "doc_id", "left_anti")
+
+    def by(table: DataFrame, column: str, version: str) -> DataFrame:
+        return table.select("source", "lang", F.lit(version).alias("tokenizer"), F.col(column).alias("n_tokens"))
+
+    folder = new_output_dir(spark, "token-rollup")
+    both = by(counts, "bpe", "byte_bpe_multi_50k").union(by(counts, "words", "words-1"))
+    less = by(gone, "bpe", "byte_bpe_multi_50k").union(by(gone, "words", "words-1"))
+    batches = {
+        "load": token_rollups.inserted(both),
+        "copies": token_rollups.deleted(less),
+        "letters": token_rollups.revised(by(stay, "words", "words-1"), by(stay, "letters", "words-2")),
+    }
+    for name in ("load", "copies", "load", "letters"):
+        token_rollups.apply_batch(spark, folder, name, batches[name])
+    return token_rollups.totals(spark, folder)

@@ -6,8 +6,24 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+#: Distinct words whose hashes a task keeps before it starts afresh.
+KNOWN_WORDS = 300_000
+
+
+class WordHashes(dict):
+    """Word to 64-bit hash, filled as words turn up."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= KNOWN_WORDS:
+            self.clear()
+        value = self[word] = xxhash.xxh3_64_intdigest(word)
+        return value
 
 
 def use_checkpoint_dir(spark: SparkSession) -> None:
@@ -23,6 +39,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def arrow_schema(ddl: str) -> pa.Schema:
+    """The Arrow form of a schema given as ``name type, ...``."""
+    return to_arrow_schema(StructType.fromDDL(ddl))
+
+
 def text_bytes(text_col: str) -> Column:
     """UTF-8 bytes of a text; a NULL text counts as empty."""
     return F.coalesce(F.col(text_col), F.lit("")).cast("binary")
