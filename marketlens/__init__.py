@@ -4,7 +4,7 @@ Two questions drive the library:
 
 * Where did the market's turnover go? Per session, the share of Shanghai plus
   Shenzhen A-share turnover taken by an index, themed boards and the day's
-  most traded stocks, and how those shares move (``marketlens.plans.report``).
+  most traded securities, and how those shares move (``marketlens.plans.report``).
 * How did the futures trades do? Fills are split into single lots, paired
   last-in-first-out per account, and reported as a round-trip ledger with
   positions and win rates (``marketlens.plans.journal``).

@@ -1,4 +1,4 @@
-"""Daily bars: cleaning, the stock universe and per-day top-N.
+"""Daily bars: cleaning, the security universe and per-day top-N.
 
 Bars arrive with exact repeats, NaN amounts and, rarely, a key holding two
 different rows. ``unique_bars`` collapses repeats with one hash aggregate and

@@ -1,6 +1,6 @@
 """Futures trade journal: statement rows to LIFO round trips.
 
-Pipeline: ``clean_statement_rows`` (drop exact repeats and each file's
+Pipeline: ``journal_fills`` (drop exact repeats and each file's
 total row) -> ``normalize_fills`` (keep one product, date each fill, strip
 white space, fee per lot) -> ``match_lifo`` (single lots paired
 last-in-first-out per book) -> ``lifo_pairs`` / ``lifo_open_lots``.
@@ -58,13 +58,6 @@ FILL_COLUMNS = [
 LEG_FIELDS = ["date", "time", "side", "price", "flag", "fee"]
 
 
-def clean_statement_rows(rows: DataFrame) -> DataFrame:
-    """Drop exact repeated rows, then each file's total row (its highest row_no)."""
-    distinct = rows.dropDuplicates()
-    last = distinct.groupBy("account", "file_name").agg(F.max("row_no").alias("__last_row"))
-    return distinct.join(last, ["account", "file_name"]).filter(F.col("row_no") < F.col("__last_row")).drop("__last_row")
-
-
 def last_rows(rows: DataFrame) -> DataFrame:
     """Each file's highest row_no: ``account``, ``file_name``, ``last_row_no``."""
     return rows.groupBy("account", "file_name").agg(F.max("row_no").alias("last_row_no"))

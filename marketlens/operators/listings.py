@@ -1,8 +1,8 @@
-"""Listing snapshots: the stock universe, conforming quotes to bars, backfill.
+"""Listing snapshots: the security universe, conforming quotes to bars, backfill.
 
-A listing snapshot is one row per (day, board, stock). Rows not yet filled
+A listing snapshot is one row per (day, board, security). Rows not yet filled
 carry NULL measures, marked by a NULL turnover rate; they can be completed
-from that day's bar of the same stock.
+from that day's bar of the same security.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import nan_to_null
+from marketlens.operators.bars import unique_bars
 
 # The four board code lists that make up the A-share universe:
 # Shanghai A, Shenzhen A, ChiNext and STAR.
@@ -46,9 +47,9 @@ def listing_union(quotes: DataFrame, boards: Sequence[str] = LISTING_BOARDS) ->
     return listed.groupBy("symbol").agg(F.count(F.lit(1)).cast("int").alias("board_count"))
 
 
-def listed_symbols(quotes: DataFrame, boards: Sequence[str] = LISTING_BOARDS) -> DataFrame:
-    """Distinct symbols of the listing universe."""
-    return quotes.filter(F.col("board").isin(list(boards))).select("symbol").distinct()
+def listed_symbols(quotes: DataFrame) -> DataFrame:
+    """Distinct symbols listed under any board on any day."""
+    return quotes.select("symbol").distinct()
 
 
 def quote_to_bar(quotes: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def market_of(symbol: str | F.Column) -> F.Column:
 
 
 def fill_from_bars(quotes: DataFrame, bars: DataFrame, missing: F.Column | None = None) -> DataFrame:
-    """Complete unfilled quote rows from the same stock's bar of that day.
+    """Complete unfilled quote rows from the same security's bar of that day.
 
     A row is unfilled when ``missing`` holds (default: NULL turnover rate).
     It takes open, close, high, low and amount from the bar (NaN as NULL) and
@@ -71,14 +72,11 @@ def fill_from_bars(quotes: DataFrame, bars: DataFrame, missing: F.Column | None
     bar, and filled rows, are unchanged. Adds ``filled``.
     """
     missing = F.col("turnover_rate").isNull() if missing is None else missing
-    day_bars = (
-        bars.dropDuplicates()
-        .select(
-            F.col("market").alias("__market"),
-            F.col("symbol").alias("__symbol"),
-            F.col("trade_date").alias("__date"),
-            *[F.col(c).alias(f"__bar_{c}") for c in FILLED_FROM_BAR],
-        )
+    day_bars = unique_bars(bars).select(
+        F.col("market").alias("__market"),
+        F.col("symbol").alias("__symbol"),
+        F.col("trade_date").alias("__date"),
+        *[F.col(c).alias(f"__bar_{c}") for c in FILLED_FROM_BAR],
     )
     flagged = quotes.withColumn("__missing", missing).withColumn("__market_key", market_of("symbol"))
     joined = flagged.join(
@@ -123,7 +121,7 @@ def fill_progress(quotes: DataFrame) -> DataFrame:
 
 
 def latest_quotes(quotes: DataFrame) -> DataFrame:
-    """The latest fetch per (day, board, stock); a row without a turnover rate
+    """The latest fetch per (day, board, security); a row without a turnover rate
     never replaces one that has it."""
     rank = F.struct(F.col("turnover_rate").isNotNull(), F.col("fetched_at"))
     cols = [c for c in quotes.columns if c not in ("trade_date", "board", "symbol")]
@@ -137,7 +135,7 @@ def live_snapshot(quotes: DataFrame, start, as_of) -> DataFrame:
     """The listing snapshot as the live feed shows it at ``as_of``.
 
     Keeps the fetches of ``as_of``'s day made from ``start`` up to ``as_of``
-    (both local timestamps) and, per board and stock, the latest of them
+    (both local timestamps) and, per board and security, the latest of them
     (a fetch with a turnover rate beats one without), in the bar layout with
     the quote time beside it: ``trade_date``, ``board``, the twelve bar
     columns and ``fetched_at``. The day is a literal, so the scan reads only

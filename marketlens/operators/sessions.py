@@ -22,9 +22,6 @@ DRAFT_SESSIONS = 10
 PERIOD_FIRST = "2024-01-02"
 PERIOD_LAST = "2025-12-31"
 
-# A window longer than this is not a report window; refuse to inline it.
-MAX_INLINE_DATES = 20_000
-
 
 def to_date(value: str | dt.date | None) -> dt.date | None:
     if value is None or isinstance(value, dt.date) and not isinstance(value, dt.datetime):
@@ -94,12 +91,12 @@ def session_range(calendar: DataFrame, first: str | dt.date, last: str | dt.date
     )
 
 
-def window_dates(sessions: DataFrame, max_dates: int = MAX_INLINE_DATES) -> list[dt.date]:
-    """Bring a bounded session window to the driver as a sorted list of dates."""
-    dates = sorted(r.trade_date for r in sessions.select("trade_date").limit(max_dates + 1).collect())
-    if len(dates) > max_dates:
-        raise ValueError(f"session window holds more than {max_dates} dates")
-    return dates
+def window_dates(sessions: DataFrame) -> list[dt.date]:
+    """A session window or period as a sorted list of dates.
+
+    The list has a date a session, at most 366 a year, whatever the bars hold.
+    """
+    return sorted(r.trade_date for r in sessions.select("trade_date").distinct().collect())
 
 
 def dates_frame(spark, dates: Sequence[dt.date]) -> DataFrame:
@@ -112,12 +109,13 @@ def in_dates(column: str | Column, dates: Sequence[dt.date]) -> Column:
     c = F.col(column) if isinstance(column, str) else column
     if not dates:
         return F.lit(False)
-    return c.isin([F.lit(d) for d in dates])
+    # The range lets a scan skip row groups however long the list is.
+    return c.between(F.lit(min(dates)), F.lit(max(dates))) & c.isin(list(dates))
 
 
 def explode_dates(entities: DataFrame, dates: Sequence[dt.date], name: str = "trade_date") -> DataFrame:
     """One row per entity row and window date (the window is a short literal list)."""
-    arr = F.array(*[F.lit(d) for d in dates]) if dates else F.array().cast("array<date>")
+    arr = F.split(F.lit(",".join(map(str, dates))), ",").cast("array<date>") if dates else F.array().cast("array<date>")
     return entities.withColumn(name, F.explode(arr))
 
 

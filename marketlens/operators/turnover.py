@@ -18,7 +18,7 @@ from marketlens.operators.bars import unique_rows
 from marketlens.operators.sessions import align_to_sessions, in_dates
 
 # The report's segments: CSI 300 index, micro-cap board, hundred-yuan board
-# and the day's 20 most traded stocks, in report column order.
+# and the day's 20 most traded securities, in report column order.
 SEGMENTS = ("csi300", "micro_cap", "hundred_yuan", "top20")
 CSI300_SYMBOL = "62#000300"
 MICRO_CAP_BOARD = "880823"

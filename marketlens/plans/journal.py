@@ -57,6 +57,7 @@ def build_journal(
     cache = TableCache(spark, out_dir)
     fills = J.journal_fills(rows, product)
     legs = cache(J.pair_legs(J.match_lifo(fills, book, cache), book), "legs")
+    cache.drop_all_but("legs")  # what the legs were matched from
     return _from_legs(fills, legs, book)
 
 

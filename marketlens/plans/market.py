@@ -14,6 +14,7 @@ from marketlens.operators import bars as B
 from marketlens.operators import listings as L
 from marketlens.operators import sessions as S
 from marketlens.operators.sessions import CalendarIndex
+from marketlens.storage import new_output_dir, partition_values
 
 
 def _load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,11 +22,11 @@ def _load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def bar_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per stock: repeats, conflicting dates, off-calendar dates, missing sessions,
+    """Per security: repeats, conflicting dates, off-calendar dates, missing sessions,
     halted rows and NaN amounts in its bar file."""
     bars = _load(spark, data_dir, "daily_bars")
     calendar = _load(spark, data_dir, "session_days")
-    # Exact rows with their multiplicity, then one row per (stock, date).
+    # Exact rows with their multiplicity, then one row per (security, date).
     distinct = bars.groupBy(*bars.columns).agg(F.count(F.lit(1)).alias("__copies"))
     per_date = distinct.groupBy("market", "symbol", "trade_date").agg(
         F.sum("__copies").alias("rows"),
@@ -105,11 +106,11 @@ def bar_range_scan(
     first: str = "2025-11-03",
     last: str = "2025-12-05",
     board_name: str = "微盘股",
-    stock_market: str = "sz",
+    market: str = "sz",
 ) -> DataFrame:
-    """Date and amount of a named board and of given stocks, first to last inclusive.
+    """Date and amount of a named board and of given securities, first to last inclusive.
 
-    The stocks are every daily-bar symbol of ``stock_market``; gaps stay gaps.
+    The securities are every daily-bar symbol of ``market``; gaps stay gaps.
     """
     lo, hi = S.to_date(first), S.to_date(last)
     boards = (
@@ -117,21 +118,20 @@ def bar_range_scan(
         .filter((F.col("name") == F.lit(board_name)) & F.col("trade_date").between(F.lit(lo), F.lit(hi)))
         .select(F.lit("board").alias("source"), "symbol", "trade_date", nan_to_null("amount").alias("amount"))
     )
-    bars = _load(spark, data_dir, "daily_bars")
-    wanted = bars.filter(F.col("market") == F.lit(stock_market)).select("symbol").distinct()
-    stocks = (
-        bars.filter(F.col("trade_date").between(F.lit(lo), F.lit(hi)))
-        .join(wanted, "symbol", "left_semi")
+    in_market = F.col("market") == F.lit(market)
+    securities = (
+        _load(spark, data_dir, "daily_bars")
+        .filter(in_market & F.col("trade_date").between(F.lit(lo), F.lit(hi)))
         .select(F.lit("stock").alias("source"), "symbol", "trade_date", nan_to_null("amount").alias("amount"))
     )
-    return boards.unionByName(stocks).dropDuplicates()
+    return boards.unionByName(securities).dropDuplicates()
 
 
 # Listing snapshots.
 
 
 def listing_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stock universe: symbols of the four board lists, with how many list each."""
+    """The security universe: symbols of the four board lists, with how many list each."""
     return L.listing_union(_load(spark, data_dir, "quote_snapshots"))
 
 
@@ -145,7 +145,7 @@ def live_snapshot_today(
 ) -> DataFrame:
     """Today's listing snapshot from the quote feed, conformed to the bar layout.
 
-    "Today" is ``as_of``'s date: per board and stock, the newest quote fetched
+    "Today" is ``as_of``'s date: per board and security, the newest quote fetched
     that day from ``start_hour`` up to ``as_of``. Past days come from the
     stored snapshots and their backfill instead (``snapshot_backfill``).
     """
@@ -159,12 +159,32 @@ def quote_fill_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.fill_progress(_load(spark, data_dir, "quote_snapshots"))
 
 
-def snapshot_backfill(spark: SparkSession, data_dir: str, day: str = "2025-12-30") -> DataFrame:
-    """One day's listing snapshot with unfilled rows completed from that day's bars."""
+def snapshot_backfill(
+    spark: SparkSession, data_dir: str, day: str = "2025-12-30", out_dir: str | None = None
+) -> DataFrame:
+    """One day's listing snapshot with unfilled rows completed from that day's bars.
+
+    The result is saved under ``out_dir``: the rows in ``snapshot``, and in
+    ``progress`` how many there are and how many still lack a turnover rate or
+    every measure. A later run with the same folder takes up the saved rows and
+    fills those whose bars have arrived since.
+    """
     d = S.to_date(day)
-    partial = _load(spark, data_dir, "quote_snapshots").filter(F.col("trade_date") == F.lit(d))
+    out_dir = out_dir or new_output_dir(spark, "snapshot-backfill")
+    runs = sorted(partition_values(spark, out_dir, "run"), key=int)
+    if runs:
+        partial = spark.read.parquet(f"{out_dir}/run={runs[-1]}/snapshot").drop("filled")
+    else:
+        partial = _load(spark, data_dir, "quote_snapshots").filter(F.col("trade_date") == F.lit(d))
     bars = _load(spark, data_dir, "daily_bars").filter(F.col("trade_date") == F.lit(d))
-    filled = L.fill_from_bars(partial, bars)
+    run_dir = f"{out_dir}/run={int(runs[-1]) + 1 if runs else 1}"
+    L.fill_from_bars(partial, bars).write.parquet(f"{run_dir}/snapshot")
+    filled = spark.read.parquet(f"{run_dir}/snapshot")
+    filled.agg(
+        F.count_if(F.col("turnover_rate").isNull()).alias("missing_turnover_rate"),
+        F.count_if(F.col("close").isNull()).alias("missing_measures"),
+        F.count(F.lit(1)).alias("total"),
+    ).write.parquet(f"{run_dir}/progress")
     return filled.select(
         "board", "symbol", "name", "open", "close", "high", "low", "volume", "amount", "turnover_rate", "filled"
     )
@@ -175,7 +195,7 @@ def snapshot_backfill(spark: SparkSession, data_dir: str, day: str = "2025-12-30
 
 
 def approx_traded_symbols(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per session and market: estimated number of stocks that traded (volume > 0)."""
+    """Per session and market: estimated number of securities that traded (volume > 0)."""
     bars = _load(spark, data_dir, "daily_bars")
     return bars.groupBy("trade_date", "market").agg(
         F.approx_count_distinct(F.when(F.col("volume") > 0, F.col("symbol")), rsd).alias("symbols")
@@ -190,7 +210,7 @@ def _universe_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_turnover_quantiles(
     spark: SparkSession, data_dir: str, quantiles: Sequence[float] = (0.5, 0.9, 0.99), accuracy: int = 10_000
 ) -> DataFrame:
-    """Per session: approximate quantiles of universe stock turnover in yi."""
+    """Per session: approximate quantiles of universe security turnover in yi."""
     amounts = _universe_amounts(spark, data_dir).select("trade_date", (F.col("amount") / F.lit(YI)).alias("a"))
     qs = amounts.groupBy("trade_date").agg(F.percentile_approx("a", list(quantiles), accuracy).alias("__v"))
     zipped = F.arrays_zip(F.array(*[F.lit(float(q)) for q in quantiles]).alias("q"), F.col("__v").alias("amount_yi"))
@@ -198,7 +218,7 @@ def approx_turnover_quantiles(
 
 
 def approx_top_n_members(spark: SparkSession, data_dir: str, n: int = B.TOP_N) -> DataFrame:
-    """Per bar date: the top-N universe stocks by turnover.
+    """Per bar date: the top-N universe securities by turnover.
 
     The per-day limit runs map-side before the exchange (a partial
     ``WindowGroupLimit``), so the full history ships at most N rows per day

@@ -2,7 +2,7 @@
 
 ``turnover_report`` answers: over the last 28 sessions, what share of
 Shanghai + Shenzhen A-share turnover went to the CSI 300, micro-caps,
-hundred-yuan stocks and the day's 20 most traded stocks, and how did each
+hundred-yuan securities and the day's 20 most traded securities, and how did each
 share move from the session before?
 
 The window's dates are known before any bar is read, so every bar scan
@@ -20,12 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import tables
-from marketlens.functions import YI, ratio_pct
+from marketlens.functions import YI, nan_to_null, ratio_pct
 from marketlens.operators import bars as B
 from marketlens.operators import sessions as S
 from marketlens.operators import summaries as X
 from marketlens.operators import turnover as T
 from marketlens.operators.listings import listed_symbols
+from marketlens.storage import new_output_dir
 
 
 @dataclass
@@ -77,7 +78,7 @@ DRAFT = ReportSettings(close_hour=None, floor=None, n=S.DRAFT_SESSIONS, today_co
 
 def report_dates(t: MarketTables, cfg: ReportSettings) -> list[dt.date]:
     window = S.recent_sessions(t.calendar, cfg.as_of, cfg.close_hour, cfg.floor, cfg.n, cfg.today_counts)
-    return S.window_dates(window, max_dates=cfg.n)
+    return S.window_dates(window)
 
 
 def period_dates(t: MarketTables, first: str = S.PERIOD_FIRST, last: str = S.PERIOD_LAST) -> list[dt.date]:
@@ -94,15 +95,18 @@ def top_n_for_dates(
 ) -> DataFrame:
     """Per-day top-N members over the universe rows dated in ``dates``.
 
-    ``strict`` de-duplicates by bar key and fails on a key holding differing
-    rows; otherwise only exact repeated rows collapse.
+    ``strict`` fails on a bar key that holds differing rows; otherwise the
+    largest amount of a key counts, so a security takes one place a day.
     """
     bars = daily_bars.filter(S.in_dates("trade_date", dates))
     if prefixes is not None:
         bars = B.universe_filter(bars, prefixes)
     if universe is not None:
         bars = bars.join(universe, "symbol", "left_semi")
-    clean = B.unique_bars(bars) if strict else bars.dropDuplicates()
+    if strict:
+        clean = B.unique_bars(bars)
+    else:
+        clean = bars.groupBy("trade_date", "market", "symbol").agg(F.max(nan_to_null("amount")).alias("amount"))
     return B.top_n_members(clean, n)
 
 
@@ -177,7 +181,12 @@ def run_report(spark: SparkSession, data_dir: str, cfg: ReportSettings, out_dir:
 
 
 def turnover_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, **settings) -> DataFrame:
-    """Per recent session: each segment's share of A-share turnover and its change (%)."""
+    """Per recent session: each segment's share of A-share turnover and its change (%).
+
+    Written beside the report, to ``out_dir`` or a new shared folder: which
+    sessions' exchange summaries are not ready yet, and the changes' sign labels.
+    """
+    out_dir = out_dir or new_output_dir(spark, "turnover-report")
     return run_report(spark, data_dir, ReportSettings(**settings), out_dir).report
 
 
@@ -229,7 +238,7 @@ def board_share_all(spark: SparkSession, data_dir: str, **settings) -> DataFrame
     t = MarketTables.load(spark, data_dir)
     dates = report_dates(t, cfg)
     totals = exchange_totals(t, dates, cfg)
-    bars = t.board_bars.filter(S.in_dates("trade_date", dates)).dropDuplicates()
+    bars = B.unique_rows(t.board_bars.filter(S.in_dates("trade_date", dates)), ["symbol", "trade_date"], ["amount"], "board_bars")
     values = bars.select("symbol", "trade_date", (F.col("amount") / F.lit(YI)).alias("amount_yi"))
     boards = t.board_bars.select("symbol").distinct()
     aligned = S.align_to_sessions(values, boards, ["symbol"], dates)
@@ -238,11 +247,6 @@ def board_share_all(spark: SparkSession, data_dir: str, **settings) -> DataFrame
     )
 
 
-def turnover_report_rows(spark: SparkSession, data_dir: str, as_of: str) -> DataFrame:
-    """The report's rows as of ``as_of``; used by the appending job."""
-    return turnover_report(spark, data_dir, as_of=as_of)
-
-
 # Series the report is built from, each as its own job.
 
 
@@ -252,11 +256,12 @@ def recent_sessions(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
 
 
 def calendar_align(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """One amount per stock per report session: gaps NULL, other dates dropped."""
+    """One amount per security per report session: gaps NULL, other dates dropped."""
     cfg = ReportSettings(**settings)
     t = MarketTables.load(spark, data_dir)
     dates = report_dates(t, cfg)
-    keyed = B.unique_bars(t.daily_bars.filter(S.in_dates("trade_date", dates)))
+    bars = t.daily_bars.filter(S.in_dates("trade_date", dates)).withColumn("amount", nan_to_null("amount"))
+    keyed = B.unique_rows(bars, ["market", "symbol", "trade_date"], ["amount"], "daily_bars")
     symbols = t.daily_bars.select("market", "symbol").distinct()
     aligned = S.align_to_sessions(keyed.select("market", "symbol", "trade_date", "amount"), symbols, ["market", "symbol"], dates)
     return aligned.select("market", "symbol", "trade_date", "amount")
@@ -335,7 +340,7 @@ def universe_filter(spark: SparkSession, data_dir: str, prefixes: Sequence[str]
 def top_n_turnover(
     spark: SparkSession, data_dir: str, n: int = B.TOP_N, first: str = S.PERIOD_FIRST, last: str = S.PERIOD_LAST
 ) -> DataFrame:
-    """Per session: the summed turnover of the day's N most traded universe stocks."""
+    """Per session: the summed turnover of the day's N most traded universe securities."""
     t = MarketTables.load(spark, data_dir)
     dates = period_dates(t, first, last)
     cfg = ReportSettings(top_n=n)
@@ -345,7 +350,7 @@ def top_n_turnover(
 def top_n_members(
     spark: SparkSession, data_dir: str, n: int = B.TOP_N, first: str = S.PERIOD_FIRST, last: str = S.PERIOD_LAST
 ) -> DataFrame:
-    """The stocks making up each session's top N by turnover, with their rank."""
+    """The securities making up each session's top N by turnover, with their rank."""
     t = MarketTables.load(spark, data_dir)
     return top_n_for_dates(t.daily_bars, period_dates(t, first, last), n, strict=False)
 
@@ -353,10 +358,10 @@ def top_n_members(
 def amount_panel(
     spark: SparkSession, data_dir: str, n: int = 10, last: str = S.PERIOD_LAST, fill_zero: bool = False
 ) -> DataFrame:
-    """Wide amount matrix: universe stocks by the last ``n`` sessions up to ``last``."""
+    """Wide amount matrix: universe securities by the last ``n`` sessions up to ``last``."""
     t = MarketTables.load(spark, data_dir)
     window = S.recent_sessions(t.calendar, f"{last} 23:59", floor=None, n=n)
-    dates = S.window_dates(window, max_dates=n)
+    dates = S.window_dates(window)
     universe = B.universe_filter(t.daily_bars)
     keyed = B.unique_bars(universe.filter(S.in_dates("trade_date", dates)))
     amounts = keyed.select(F.concat("market", "symbol").alias("code"), "trade_date", "amount")

@@ -1,4 +1,4 @@
--- Universe stocks by the last 10 sessions up to 2025-12-31, amounts NULL on gaps.
+-- Universe securities by the last 10 sessions up to 2025-12-31, amounts NULL on gaps.
 WITH b AS (
   SELECT DISTINCT market || symbol AS code, trade_date, CASE WHEN amount::VARCHAR IN ('nan', '-nan') THEN NULL ELSE amount END AS amount
   FROM daily_bars

@@ -1,4 +1,4 @@
--- Per stock: bar-file defects a turnover job has to handle.
+-- Per security: bar-file defects a turnover job has to handle.
 WITH s AS (SELECT DISTINCT trade_date FROM session_days),
 d AS (SELECT DISTINCT * FROM daily_bars),
 raw AS (SELECT market, symbol, count(*) AS rows FROM daily_bars GROUP BY market, symbol),

@@ -1,5 +1,5 @@
 -- Today's listing snapshot as the live feed shows it at 2025-12-31 16:00: per
--- board and stock, the latest quote fetched that day up to then (one with a
+-- board and security, the latest quote fetched that day up to then (one with a
 -- turnover rate beats one without), in the twelve-column bar layout.
 SELECT trade_date, board, symbol, name, open, close, high, low, volume, amount,
        amplitude, change_pct, change, turnover_rate, fetched_at

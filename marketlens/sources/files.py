@@ -27,8 +27,8 @@ SZSE_SUMMARY_COLUMNS = [
 ]
 
 # Column headers of the Shanghai daily summary file (transposed: one row per
-# metric) and our names: metric, stocks, main board A, main board B, STAR,
-# stock repurchase.
+# metric) and our names: metric, all shares, main board A, main board B, STAR,
+# share repurchase.
 SSE_SUMMARY_COLUMNS = [
     ("单日情况", "metric", "string"),
     ("股票", "stock", "double"),

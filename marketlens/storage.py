@@ -73,8 +73,9 @@ def commit_partitions(spark: SparkSession, staged_dir: str, table_dir: str, colu
         value = name[len(column) + 1:]
         if value in present:
             continue
-        if fs.rename(s.getPath(), jvm.org.apache.hadoop.fs.Path(table, name)):
-            committed.append(value)
+        if not fs.rename(s.getPath(), jvm.org.apache.hadoop.fs.Path(table, name)):
+            raise OSError(f"could not move {s.getPath()} to {table_dir}; the staged rows are kept")
+        committed.append(value)
     return committed
 
 
@@ -97,12 +98,21 @@ class TableCache:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root or new_output_dir(spark, "stages")
+        self.written: list[str] = []
 
     def __call__(self, df, name: str):
         path = f"{self.root}/{name}"
         df.write.mode("overwrite").parquet(path)
+        self.written.append(path)
         return self.spark.read.parquet(path)
 
+    def drop_all_but(self, *names: str) -> None:
+        """Delete the stage tables that this cache wrote, apart from the named ones."""
+        keep = [f"{self.root}/{name}" for name in names]
+        for path in [p for p in self.written if p not in keep]:
+            remove_own_dir(self.spark, path)
+            self.written.remove(path)
+
 
 def no_cache(df, name: str):
     """A stand-in for ``TableCache`` that keeps the plan lazy."""

@@ -199,9 +199,9 @@ def test_zero_lot_fills_are_dropped(spark):
 
 def test_total_row_and_repeats_are_dropped(spark):
     rows = _rows(spark, [HAND_FILLS[0], HAND_FILLS[0], HAND_FILLS[2], (9, "合计", None, None, None, None, 3, 91.0)])
-    kept = J.clean_statement_rows(rows)
+    kept = J.journal_fills(rows)
     assert sorted(r.row_no for r in kept.collect()) == [1, 3]
-    with_total_last = J.clean_statement_rows(_rows(spark, [HAND_FILLS[0], HAND_FILLS[2]]))
+    with_total_last = J.journal_fills(_rows(spark, [HAND_FILLS[0], HAND_FILLS[2]]))
     assert [r.row_no for r in with_total_last.collect()] == [1]
 
 

@@ -24,9 +24,9 @@ def test_live_snapshot_takes_the_newest_fetch_of_the_day(spark):
         # A later fetch without a turnover rate never replaces one with it.
         _quote(today, "深A", "000001", T(2025, 12, 31, 11, 0), 12.0, 0.7),
         _quote(today, "深A", "000001", T(2025, 12, 31, 14, 30), 12.5, None),
-        # Only a fetch after the as-of time: the stock is not in the snapshot.
+        # Only a fetch after the as-of time: the security is not in the snapshot.
         _quote(today, "创业板", "300001", T(2025, 12, 31, 16, 30), 20.0, 1.0),
-        # The same stock under a second board is its own row.
+        # The same security under a second board is its own row.
         _quote(today, "深A", "300001", T(2025, 12, 31, 9, 45), 19.5, None),
         # Yesterday's listing, and a copy of today's key dated yesterday.
         _quote(D(2025, 12, 30), "沪A", "600000", T(2025, 12, 30, 14, 0), 9.9, 0.4),
