@@ -42,6 +42,9 @@ PREFIX_WORDS = 8
 GROUP_BLOCKS = 100_000
 
 _FACTORS = np.array([pow(0x9E3779B97F4A7C15, n, 2**64) for n in range(1, PREFIX_WORDS + 1)], np.uint64)
+#: A piece's place in its stretch of text takes the low 24 bits.
+_TOP = np.uint64(2**64 - 2**24)
+_STRETCH = 1 << 23
 _KEY = "k1 bigint, k2 int"
 _BLOCKS = f"{_KEY}, prefix bigint, first int, windows int"
 
@@ -57,16 +60,25 @@ def text_blocks(words: list[bytes], window: int, known: WordHashes) -> tuple[np.
         pieces += hashes[n : n + len(pieces)] * _FACTORS[n]
     pieces ^= pieces >> np.uint64(29)
     pieces *= np.uint64(0xBF58476D1CE4E5B9)
-    least, covers, needed = np.arange(len(pieces)), 1, window - width + 1
-    while covers < needed:  # leftmost smallest piece among ``covers`` pieces from each position on
-        step = min(covers, needed - covers)
-        left, right = least[:-step], least[step:]
-        least = np.where(pieces[left] <= pieces[right], left, right)
-        covers += step
+    needed = window - width + 1
+    least = np.concatenate(
+        [_leftmost_least(pieces[n : n + _STRETCH + needed - 1], needed) + n for n in range(0, len(pieces) - needed + 1, _STRETCH)]
+    )
     first = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
     return pieces[least[first]].view(np.int64), first.astype(np.int32), np.diff(np.r_[first, len(least)]).astype(np.int32)
 
 
+def _leftmost_least(pieces: np.ndarray, needed: int) -> np.ndarray:
+    """Where the smallest of ``needed`` pieces from each position on stands; a piece counts by its top 40 bits."""
+    least = pieces & _TOP | np.arange(len(pieces), dtype=np.uint64)
+    covers = 1
+    while covers < needed:
+        step = min(covers, needed - covers)
+        least = np.minimum(least[:-step], least[step:])
+        covers += step
+    return (least & ~_TOP).astype(np.int64)
+
+
 class _Numbers(dict):
     """Word to a number of its own."""
 
@@ -83,15 +95,19 @@ def repeated_starts(blocks: list[bytes], window: int) -> tuple[np.ndarray, np.nd
     node = np.fromiter((numbers[word] for words in split for word in words), np.int64, sizes.sum())
     block = np.repeat(np.arange(len(split)), sizes)
     word = np.arange(len(node)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    start = np.flatnonzero(word + window <= sizes[block])
     depth = 1
-    while depth < window:  # the node of each suffix, one level deeper
-        step = min(depth, window - depth)
-        pair = node[:-step] * (node.max() + 1) + node[step:]
-        node = np.unique(pair, return_inverse=True)[1]
-        depth += step
-    start = np.flatnonzero((word + window <= sizes[block])[: len(node)])
-    leaves = np.bincount(node[start], minlength=1)
-    start = start[leaves[node[start]] > 1]
+    while depth < window:  # number the deeper nodes by the nodes that they join, as many as fit 62 bits
+        bits = max(1, int(node.max()).bit_length())
+        steps = sorted({min(n * depth, window - depth) for n in range(62 // bits)})
+        depth += steps[-1]
+        if depth == window:
+            joined = sum(node[start + step] << bits * n for n, step in enumerate(steps))
+        else:
+            joined = sum(node[step : len(node) - steps[-1] + step] << bits * n for n, step in enumerate(steps))
+        node = np.unique(joined, return_inverse=True)[1]
+    found = node if window > 1 else node[start]
+    start = start[np.bincount(found)[found] > 1] if len(start) else start
     return block[start], word[start]
 
 
@@ -130,7 +146,7 @@ def _repeats(rows: DataFrame, window: int, group_blocks: int) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([*keys, *(pa.array(c, f.type) for c, f in zip(zip(*rows), list(cut_schema)[2:]))], schema=cut_schema)
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "prefix", 20_000):
+        for table in whole_groups(batches, "prefix", 5_000):
             block, word = repeated_starts(table["words"].to_pylist(), window)
             begin, length = _runs(block, word)
             of = block[begin]
@@ -142,6 +158,7 @@ def _repeats(rows: DataFrame, window: int, group_blocks: int) -> DataFrame:
     cut_schema = arrow_schema(cut_columns)
     blocks = rows.select("k1", "k2", "body").mapInArrow(locate, _BLOCKS)
     groups = blocks.groupBy("prefix").agg(F.count(F.lit(1)).alias("blocks")).where("blocks > 1")
+    groups = checkpointed(groups)
     too_large = bool(groups.where(F.col("blocks") > group_blocks).take(1))
     groups = groups.select("prefix", (F.col("blocks") > group_blocks).alias("split"))
     lists = blocks.join(groups, "prefix").groupBy("k1", "k2").agg(F.collect_set(F.struct("prefix", "first", "windows", "split")).alias("blocks"))
