@@ -71,7 +71,7 @@ def board_gap_report(spark: SparkSession, data_dir: str, **window) -> DataFrame:
     """Per concept board: the report-window sessions on which it has no bar."""
     boards = _load(spark, data_dir, "board_bars")
     calendar = _load(spark, data_dir, "session_days")
-    dates = S.window_dates(S.recent_sessions(calendar, **window), max_dates=window.get("n", S.DEFAULT_SESSIONS))
+    dates = S.window_dates(S.recent_sessions(calendar, **window))
     names = boards.groupBy("symbol").agg(F.max_by("name", "trade_date").alias("name"))
     present = boards.filter(S.in_dates("trade_date", dates)).select("symbol", "trade_date").distinct()
     grid = S.explode_dates(boards.select("symbol").distinct(), dates)
