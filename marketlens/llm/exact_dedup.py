@@ -15,7 +15,7 @@ result. Columns other than id and text never take part in the comparison.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -80,10 +80,13 @@ def repeated_fingerprints(fingerprints: DataFrame, quotient_bits: int = QUOTIENT
     return filters.repartition("quotient").sortWithinPartitions("quotient").mapInArrow(merge, "fingerprint bigint")
 
 
-def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def exact_copies(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: Sequence[str] = ()
+) -> DataFrame:
     """One row per document: which row of its group of equal texts stays.
 
-    Columns: the id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
+    Columns: the id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``,
+    then the document's own columns named in ``carry``.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(
@@ -91,6 +94,7 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         text.alias("body"),
         F.xxhash64(text).alias("fingerprint"),
         F.sha2(text, 256).alias("text_sha256"),
+        F.struct(F.lit(0), *carry).alias("carried"),
     )
     suspects = rows.join(repeated_fingerprints(rows), "fingerprint", "left_semi")
     groups = (
@@ -111,6 +115,7 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             F.coalesce("copies", F.lit(1)).alias("group_size"),
             (F.col("row_id").eqNullSafe(F.col("keep_id")) & (F.col("nth") == 1)).alias("kept"),
             "text_sha256",
+            *(F.col("carried")[c].alias(c) for c in carry),
         )
     )
 

@@ -106,13 +106,15 @@ def document_token_totals(spark: SparkSession, data_dir: str, tokenizer_dir: str
     again; and the word count moves from white-space words to runs of letters,
     a revision of every remaining document. The first batch is sent twice.
     """
-    docs = documents(spark, data_dir)
-    keys = ["doc.doc_id", "doc.source", "doc.lang"]
-    pieces = byte_bpe.encode_texts(docs, byte_bpe.read_ranks(tokenizer_dir)).select(*keys, byte_bpe.token_count("tokens").alias("bpe"), F.regexp_count("doc.text", F.lit(r"\S+")).alias("words"), F.regexp_count("doc.text", F.lit(r"\p{L}+")).alias("letters"))
-    counts = checkpointed(pieces)
-    copies = exact_dedup.exact_copies(docs).where("NOT kept").select("doc_id").distinct()
-    gone = counts.join(copies, "doc_id", "left_semi")
-    stay = counts.join(copies, "doc_id", "left_anti")
+    tokens = byte_bpe.encode_texts(documents(spark, data_dir), byte_bpe.read_ranks(tokenizer_dir))
+    counted = tokens.select(
+        *(f"doc.{c}" for c in ("doc_id", "text", "source", "lang")),
+        byte_bpe.token_count("tokens").alias("bpe"),
+        F.regexp_count("doc.text", F.lit(r"\S+")).alias("words"),
+        F.regexp_count("doc.text", F.lit(r"\p{L}+")).alias("letters"),
+    )
+    counts = checkpointed(exact_dedup.exact_copies(counted, carry=("source", "lang", "bpe", "words", "letters")))
+    gone, stay = counts.where("NOT kept"), counts.where("kept")
 
     def by(table: DataFrame, column: str, version: str) -> DataFrame:
         return table.select("source", "lang", F.lit(version).alias("tokenizer"), F.col(column).alias("n_tokens"))

@@ -29,6 +29,15 @@ def test_repeated_rows_and_missing_ids_leave_one_row(make_docs):
     assert sorted((r.text, r.doc_id) for r in drop_exact_copies(make_docs(rows)).collect()) == [("a", 1), ("b", None)]
 
 
+def test_carried_columns_stay_with_their_document(make_docs):
+    rows = [(1, "a", "en", "x"), (1, "a", None, "y"), (2, "b", "de", "z")]
+    report = exact_copies(make_docs(rows), carry=("lang", "source", "fingerprint")).collect()
+    assert sorted((r.doc_id, str(r.lang), r.source, r.fingerprint) for r in report) == [
+        (1, "None", "y", "extra"), (1, "en", "x", "extra"), (2, "de", "z", "extra")
+    ]
+    assert sum(r.kept for r in report) == 2
+
+
 def test_empty_table(make_docs):
     assert exact_copies(make_docs([])).count() == 0
     assert drop_exact_copies(make_docs([])).count() == 0
