@@ -9,6 +9,7 @@ name, and its rows' order matters (row_no), so each file is read whole
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,17 +60,22 @@ def read_daily_tables(
     root: str,
     file_name: str,
     columns: Sequence[tuple[str, str, str]],
+    days: Sequence[dt.date] | None = None,
 ) -> DataFrame:
     """Per-day CSV tables under ``<root>/<yyyyMMdd>/<file_name>`` as one table.
 
+    With ``days``, only the folders of those days are read.
+
     Output: ``trade_date`` (from the folder name), ``row_no`` (0-based
     position under the header) and the columns as written, empty cells NULL.
     Folders whose name is not eight digits forming a valid date are skipped.
     A file whose header differs from ``columns`` fails the job.
     """
-    files = spark.read.text(f"{root.rstrip('/')}/*/{file_name}", wholetext=True).select(
-        F.col("value"), F.col("_metadata.file_path").alias("path")
-    )
+    files = spark.read.text(f"{root.rstrip('/')}/*/{file_name}", wholetext=True)
+    if days is not None:  # a condition on the path alone: Spark leaves the other files unopened
+        named = F.regexp_extract("_metadata.file_path", r"/([^/]*)/[^/]*$", 1)
+        files = files.filter(named.isin([d.strftime("%Y%m%d") for d in days]) if days else F.lit(False))
+    files = files.select(F.col("value"), F.col("_metadata.file_path").alias("path"))
     folder = F.regexp_extract("path", r"/([^/]*)/[^/]*$", 1)
     dated = files.select(
         F.when(folder.rlike(r"^\d{8}$"), F.try_to_date(folder, "yyyyMMdd")).alias("trade_date"),

@@ -7,7 +7,7 @@ import pytest
 
 from marketlens import tables
 from marketlens.operators import sessions as S
-from marketlens.plans import journal, market, report
+from marketlens.plans import journal, landing, market, report
 from marketlens.storage import commit_partitions, new_output_dir
 
 DAY = dt.date(2025, 12, 30)
@@ -77,6 +77,45 @@ def test_backfill_resumes_with_bars_that_came_later(spark, data_dir):
     assert sorted((r.missing_measures, r.total) for r in progress) == [(0, 2), (1, 2)]
 
 
+def test_refresh_fills_stored_days_whose_bars_came_later(spark, data_dir):
+    fields = {f.name: None for f in tables.QUOTE_SNAPSHOTS.fields}
+    earlier = DAY - dt.timedelta(days=1)
+    quote = lambda day, symbol: tuple((fields | {"trade_date": day, "board": "深A", "symbol": symbol}).values())
+    out = new_output_dir(spark, "test-refresh")
+    run = lambda: {(r.trade_date, r.symbol): r.amount for r in landing.quote_snapshot_refresh(spark, data_dir, out).collect()}
+    write(spark, data_dir, "quote_snapshots", [quote(earlier, "000001"), quote(earlier, "000002")], tables.QUOTE_SNAPSHOTS)
+    write(spark, data_dir, "daily_bars", [bar("sz", "000001", 5.0, earlier)], BAR)
+    assert run() == {(earlier, "000001"): 5.0, (earlier, "000002"): None}
+    write(spark, data_dir, "quote_snapshots", [quote(earlier, "000001"), quote(earlier, "000002"), quote(DAY, "000001")], tables.QUOTE_SNAPSHOTS)
+    write(spark, data_dir, "daily_bars", [bar("sz", "000001", 9.0, earlier), bar("sz", "000002", 6.0, earlier)], BAR)
+    assert run() == {(earlier, "000001"): 5.0, (earlier, "000002"): 6.0, (DAY, "000001"): None}
+    assert {(r.trade_date, r.missing_measures, r.total) for r in spark.read.parquet(f"{out}/progress").collect()} == {(earlier, 0, 2), (DAY, 1, 1)}
+
+
+def test_landing_again_leaves_stored_days_files_closed(spark):
+    root = new_output_dir(spark, "test-landing").removeprefix("file:")
+
+    def publish(day, szse_rows, header=None):
+        """Made-up summaries of a day; a wrong header fails whoever parses the file."""
+        for name, columns, lines in (
+            (landing.SZSE_FILE, landing.SZSE_SUMMARY_COLUMNS, [f"made up {i},1,2.0,3.0,4.0" for i in range(szse_rows)]),
+            (landing.SSE_FILE, landing.SSE_SUMMARY_COLUMNS, ["成交金额,1.0,1.0,1.0,1.0,1.0"]),
+        ):
+            os.makedirs(f"{root}/{day:%Y%m%d}", exist_ok=True)
+            with open(f"{root}/{day:%Y%m%d}/{name}", "w") as f:
+                f.write("\n".join([header or ",".join(c[0] for c in columns), *lines]))
+
+    first, second, third = (DAY + dt.timedelta(days=n) for n in range(3))
+    requested = spark.createDataFrame([(d,) for d in (first, second, third)], "trade_date date")
+    run = lambda: {tuple(r) for r in landing.land_summaries(spark, root, root, f"{root}-store", requested, min_rows=2).collect()}
+    publish(first, 2)
+    publish(second, 1)
+    assert run() == {(first, 2, 1, True, True), (second, 1, 1, False, False), (third, 0, 0, False, False)}
+    publish(first, 2, header="wrong")
+    publish(second, 3)
+    assert run() == {(first, 2, 1, True, True), (second, 3, 1, True, True), (third, 0, 0, False, False)}
+
+
 def test_report_writes_readiness_and_labels(spark, data_root):
     out = new_output_dir(spark, "test-report")
     rows = report.turnover_report(spark, f"{data_root}/sf0.001", out_dir=out).count()
