@@ -7,18 +7,16 @@ the profile lacks adds the profile's length. The language with the smallest sum,
 the out-of-place distance, is the prediction.
 
 N-grams come from lower-cased runs of letters with a space at either end, so
-digits, signs and markup carry no weight. A NULL text, or one without a letter,
-is ``und`` with score 0. Ties go to the language first in the alphabet. An empty
-table gives an empty result; without labelled rows every text is ``und``.
+digits, signs and markup carry no weight. Of equally frequent n-grams, shorter
+ones lead, then those first by code points. A NULL text, or one without a
+letter, is ``und`` with score 0. Ties between languages go to the first in the
+alphabet. An empty table gives an empty result; without labelled rows every text
+is ``und``.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import chain
-from sys import intern
 
 import numpy as np
 import pandas as pd
@@ -31,22 +29,39 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 #: N-grams in a profile, for languages and documents alike.
 PROFILE_LENGTH = 300
-#: Longest n-gram, in characters.
-MAX_N = 3
 #: Labelled rows that profiles are learned from, about this many a language, chosen by a hash of their text.
 ROWS_PER_LANGUAGE = 2_000
+#: Bits of a code point; an n-gram of up to three characters is one 64-bit number.
+CHARACTER_BITS = 21
 
 _letters = regex.compile(r"\p{L}+").findall
 
 
-@lru_cache(100_000)
-def _word_ngrams(word: str) -> tuple[str, ...]:
-    padded = f" {word} "
-    return tuple(intern(padded[i : i + n]) for n in range(1, MAX_N + 1) for i in range(len(padded) - n + 1) if n > 1 or padded[i] != " ")
+def pack(ngram: str) -> int:
+    number = 0
+    for character in ngram:
+        number = number << CHARACTER_BITS | ord(character)
+    return number
 
 
-def count_ngrams(text: str | None) -> Counter[str]:
-    return Counter(chain.from_iterable(map(_word_ngrams, _letters((text or "").lower()))))
+def unpack(number: int) -> str:
+    characters = ""
+    while number:
+        characters = chr(number & (1 << CHARACTER_BITS) - 1) + characters
+        number >>= CHARACTER_BITS
+    return characters
+
+
+def count_ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct packed n-grams of one to three characters, ascending, and how often each stands in the text."""
+    words = _letters((text or "").lower())
+    if not words:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    one = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le"), np.int32).astype(np.int64)
+    letter = one != ord(" ")
+    two = one[:-1] << CHARACTER_BITS | one[1:]
+    three = two[:-1] << CHARACTER_BITS | one[2:]
+    return np.unique(np.concatenate([one[letter], two, three[letter[1:-1]]]), return_counts=True)  # none spans two words
 
 
 def learn_profiles(
@@ -59,13 +74,10 @@ def learn_profiles(
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[str, Counter[str]] = {}
         for batch in batches:
-            for lang, text in zip(batch["lang"].to_pylist(), batch["body"].to_pylist()):
-                counts.setdefault(lang, Counter()).update(count_ngrams(text))
-        rows = [(lang, ngram, n) for lang, table in counts.items() for ngram, n in table.items()]
-        columns = zip(*rows) if rows else ([], [], [])
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64()))], ["lang", "ngram", "n"])
+            for lang, text in zip(batch["lang"], batch["body"]):
+                ngrams, counts = count_ngrams(text.as_py())
+                yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(ngrams)), pa.array(ngrams), pa.array(counts)], ["lang", "ngram", "n"])
 
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("body")).dropna()
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}  # a row a language
@@ -73,12 +85,12 @@ def learn_profiles(
         return {}
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, rows_per_language / n))))
     draw = F.pmod(F.xxhash64("body"), F.lit(1_000_000)) / 1e6
-    counts = rows.where(draw < share[F.col("lang")]).mapInArrow(count, "lang string, ngram string, n bigint")
+    counts = rows.where(draw < share[F.col("lang")]).mapInArrow(count, "lang string, ngram bigint, n bigint")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "ngram"))
     top = counts.groupBy("lang", "ngram").agg(F.sum("n").alias("n")).withColumn("rank", rank)
     profiles: dict[str, list[str]] = {}
     for r in top.where(F.col("rank") <= PROFILE_LENGTH).orderBy("lang", "rank").collect():  # PROFILE_LENGTH rows a language
-        profiles.setdefault(r["lang"], []).append(r["ngram"])
+        profiles.setdefault(r["lang"], []).append(unpack(r["ngram"]))
     return profiles
 
 
@@ -87,19 +99,21 @@ class ProfileMatcher:
 
     def __init__(self, profiles: dict[str, list[str]]):
         self.languages = sorted(profiles)
-        ngrams = sorted(set(chain.from_iterable(profiles.values())))
-        self.row = {ngram: i for i, ngram in enumerate(ngrams)}
-        self.ranks = np.full((len(ngrams) + 1, len(profiles)), -1)
+        row = {ngram: i for i, ngram in enumerate(sorted({pack(ngram) for profile in profiles.values() for ngram in profile}))}
+        self.ngrams = np.array(list(row), np.int64)
+        self.ranks = np.full((len(row), len(profiles)), -1)
         for column, language in enumerate(self.languages):
             for rank, ngram in enumerate(profiles[language]):
-                self.ranks[self.row[ngram], column] = rank
+                self.ranks[row[pack(ngram)], column] = rank
 
     def __call__(self, text: str | None) -> tuple[str, float]:
         """The nearest language and its closeness: 1 for equal profiles, 0 where no n-gram is shared."""
-        top = count_ngrams(text).most_common(PROFILE_LENGTH)
-        if not top or not self.languages:
+        ngrams, counts = count_ngrams(text)
+        if not len(ngrams) or not len(self.ngrams):
             return UNDETERMINED, 0.0
-        ranks = self.ranks[[self.row.get(ngram, -1) for ngram, _ in top]]
+        top = ngrams[np.argsort(-counts, kind="stable")[:PROFILE_LENGTH]]
+        row = np.searchsorted(self.ngrams, top).clip(max=len(self.ngrams) - 1)
+        ranks = np.where((self.ngrams[row] == top)[:, None], self.ranks[row], -1)
         away = np.where(ranks < 0, PROFILE_LENGTH, np.abs(ranks - np.arange(len(top))[:, None])).sum(0)
         best = int(away.argmin())
         return self.languages[best], 1 - float(away[best]) / (PROFILE_LENGTH * len(top))

@@ -1,4 +1,6 @@
-from marketlens.llm.language_id import ProfileMatcher, drop_unidentified, identify_languages, learn_profiles
+from collections import Counter
+
+from marketlens.llm.language_id import ProfileMatcher, count_ngrams, drop_unidentified, identify_languages, learn_profiles, unpack
 from marketlens.llm.queries import held_out
 
 SAMPLES = {
@@ -11,6 +13,14 @@ def labelled(make_docs):
     return make_docs([(i, text, lang) for i, (lang, text) in enumerate(SAMPLES.items())] + [(8, None, "fr"), (9, "sans langue", None)])
 
 
+def test_ngram_counts():
+    words = ["été", "a", "été", "\U00010400b"]  # lower-cased, the last one starts with another character
+    padded = [f" {word.lower()} " for word in words]
+    wanted = Counter(w[i : i + n] for w in padded for n in (1, 2, 3) for i in range(len(w) - n + 1) if w[i : i + n] != " ")
+    ngrams, counts = count_ngrams("Été, a 12 été-\U00010400b!")
+    assert dict(zip(map(unpack, ngrams.tolist()), counts.tolist())) == wanted
+
+
 def test_profiles_and_distance(make_docs):
     profiles = learn_profiles(labelled(make_docs))
     assert set(profiles) == set(SAMPLES)
