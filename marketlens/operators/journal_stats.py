@@ -16,6 +16,9 @@ from marketlens.functions import first_valid_iso_date, round_half_even, statemen
 from marketlens.operators.journal import ACCOUNT_BOOK, BUY, PRODUCT, UNDATED, last_rows
 from marketlens.operators.sessions import CalendarIndex
 
+#: Contract multiplier of the CSI 1000 index future.
+YUAN_PER_POINT = 200.0
+
 
 def _win() -> F.Column:
     """A winning round trip: positive P&L (break-even is not a win)."""
@@ -124,6 +127,45 @@ def realized_pnl_daily(pairs: DataFrame) -> DataFrame:
     )
 
 
+def ledger_fee_net(pairs: DataFrame, yuan_per_point: float = YUAN_PER_POINT) -> DataFrame:
+    """Per account and closing date: P&L in yuan, the fees of both legs, and what is left.
+
+    P&L is in index points, so ``yuan_per_point`` (the contract multiplier)
+    turns it into yuan. A NULL P&L or fee counts as 0. Fees of lots still open
+    are not subtracted.
+    """
+    pnl, open_fee, close_fee = (F.coalesce(F.col(c), F.lit(0.0)) for c in ("pnl", "open_fee", "close_fee"))
+    daily = pairs.groupBy("account", "close_date").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.sum(pnl * F.lit(float(yuan_per_point))).alias("gross_yuan"),
+        F.sum(open_fee + close_fee).alias("fees_yuan"),
+    )
+    return daily.withColumn("net_yuan", F.col("gross_yuan") - F.col("fees_yuan"))
+
+
+def journal_drawdown(daily: DataFrame) -> DataFrame:
+    """Per account: net result, and its deepest fall from an earlier high.
+
+    ``daily`` has ``account``, ``close_date`` and ``net_yuan``. Every account
+    starts at 0, so a first loss is a fall too. ``trough_date`` is the day of
+    the deepest fall, NULL if there is none.
+    """
+    w = Window.partitionBy("account").orderBy("close_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = daily.withColumn("cum", F.sum("net_yuan").over(w))
+    high = F.greatest(F.max("cum").over(w), F.lit(0.0))
+    fall = F.col("max_drawdown") > 0
+    return (
+        running.withColumn("drawdown", high - F.col("cum"))
+        .groupBy("account")
+        .agg(
+            F.max_by("cum", F.struct("close_date")).alias("net_yuan"),  # a struct, so that an undated day has a place
+            F.max("drawdown").alias("max_drawdown"),
+            F.max_by("close_date", "drawdown").alias("trough_date"),
+        )
+        .withColumn("trough_date", F.when(fall, F.col("trough_date")))
+    )
+
+
 def holding_period_stats(pairs: DataFrame, calendar: CalendarIndex) -> DataFrame:
     """Per account and holding length in sessions: pairs, wins and P&L.
 

@@ -91,6 +91,27 @@ def share_change(shares: DataFrame) -> DataFrame:
     return shares.withColumn("change", relative_change_pct(F.col("share"), F.lag("share").over(w)))
 
 
+def turnover_movers(amounts: DataFrame, totals: DataFrame, n: int) -> DataFrame:
+    """Per session, the ``n`` securities whose share of the market total rose most since the session before.
+
+    ``totals`` has one row per session. A security without a share on the
+    session just before has no gain; an earlier session never stands in.
+    Equal gains rank by market, then symbol.
+    """
+    sessions = totals.select("trade_date", "total_yi", F.lag("trade_date").over(Window.orderBy("trade_date")).alias("__before"))
+    shares = (
+        amounts.withColumn("__yi", F.col("amount") / F.lit(YI))
+        .join(sessions, "trade_date")
+        .withColumn("share", ratio_pct("__yi", "total_yi"))
+        .filter(F.col("share").isNotNull())
+    )
+    w = Window.partitionBy("market", "symbol").orderBy("trade_date")
+    last = F.when(F.lag("trade_date").over(w) == F.col("__before"), F.lag("share").over(w))
+    rank = F.row_number().over(Window.partitionBy("trade_date").orderBy(F.desc("gain"), "market", "symbol"))
+    gains = shares.withColumn("gain", F.col("share") - last).filter(F.col("gain") > 0)
+    return gains.withColumn("rank", rank).filter(F.col("rank") <= n).select("trade_date", "rank", "market", "symbol", "share", "gain")
+
+
 def pivot_report(changes: DataFrame, segments: Sequence[str] = SEGMENTS, places: int = 2) -> DataFrame:
     """One row per session: ``<segment>_share`` and ``<segment>_change``, rounded."""
     cols = []

@@ -202,6 +202,16 @@ def realized_pnl_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return JS.realized_pnl_daily(build_journal(statement_rows(spark, data_dir)).pairs)
 
 
+def ledger_fee_net(spark: SparkSession, data_dir: str, yuan_per_point: float = JS.YUAN_PER_POINT) -> DataFrame:
+    """Per account and closing date: P&L in yuan net of the fees of both legs."""
+    return JS.ledger_fee_net(build_journal(statement_rows(spark, data_dir)).pairs, yuan_per_point)
+
+
+def journal_drawdown(spark: SparkSession, data_dir: str, yuan_per_point: float = JS.YUAN_PER_POINT) -> DataFrame:
+    """Per account: net result in yuan and its deepest fall from an earlier high."""
+    return JS.journal_drawdown(ledger_fee_net(spark, data_dir, yuan_per_point))
+
+
 def holding_period_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account and sessions held: pairs, wins and P&L."""
     pairs = build_journal(statement_rows(spark, data_dir)).pairs

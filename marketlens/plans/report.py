@@ -355,6 +355,16 @@ def top_n_members(
     return top_n_for_dates(t.daily_bars, period_dates(t, first, last), n, strict=False)
 
 
+def turnover_movers(
+    spark: SparkSession, data_dir: str, n: int = B.TOP_N, first: str = S.PERIOD_FIRST, last: str = S.PERIOD_LAST
+) -> DataFrame:
+    """Per session: the universe securities whose share of market turnover rose most since the session before."""
+    t = MarketTables.load(spark, data_dir)
+    in_period = F.col("trade_date").between(S.to_date(first), S.to_date(last))
+    bars = B.unique_bars(B.universe_filter(t.daily_bars.filter(in_period)))
+    return T.turnover_movers(bars, X.market_total(_period_sessions(t, first, last), t.szse, t.sse), n)
+
+
 def amount_panel(
     spark: SparkSession, data_dir: str, n: int = 10, last: str = S.PERIOD_LAST, fill_zero: bool = False
 ) -> DataFrame:

@@ -238,3 +238,23 @@ def test_copies_of_a_statement_spread_over_partitions_count_once(spark):
         rows = rows.unionByName(_rows(spark, fills))
     got = J.journal_fills(rows.repartition(6)).select("row_no", "contract", "lots", "fee_per_lot").collect()
     assert sorted(tuple(r) for r in got) == [(1, "IM2512", 2, 30.0), (3, "IM2512", 1, 31.0)]
+
+
+def test_fees_of_both_legs_come_off_the_result(spark):
+    pairs = spark.createDataFrame(
+        [("a", dt.date(2025, 1, 2), 3.0, 10.0, 12.0), ("a", dt.date(2025, 1, 2), None, None, 5.0), ("a", dt.date(2025, 1, 3), -1.0, 4.0, None)],
+        "account string, close_date date, pnl double, open_fee double, close_fee double",
+    )
+    found = {tuple(r) for r in JS.ledger_fee_net(pairs, yuan_per_point=200).collect()}
+    assert found == {("a", dt.date(2025, 1, 2), 2, 600.0, 27.0, 573.0), ("a", dt.date(2025, 1, 3), 1, -200.0, 4.0, -204.0)}
+
+
+def test_drawdown_is_the_deepest_fall_from_a_high(spark):
+    results = {"falls": [5.0, -3.0, 10.0, -4.0, -2.0, 1.0], "rises": [1.0, 2.0], "first loss": [-7.0, 3.0]}
+    daily = [(a, dt.date(2025, 1, 1 + i), x) for a, xs in results.items() for i, x in enumerate(xs)]
+    found = JS.journal_drawdown(spark.createDataFrame(daily, "account string, close_date date, net_yuan double")).collect()
+    assert {tuple(r) for r in found} == {
+        ("falls", 7.0, 6.0, dt.date(2025, 1, 5)),
+        ("rises", 3.0, 0.0, None),
+        ("first loss", -4.0, 7.0, dt.date(2025, 1, 1)),
+    }

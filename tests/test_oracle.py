@@ -24,6 +24,7 @@ QUERIES = {
     "board_turnover": report.board_turnover,
     "board_turnover_by_name": report.board_turnover_by_name,
     "top_n_turnover": report.top_n_turnover,
+    "turnover_movers": report.turnover_movers,
     "universe_filter": report.universe_filter,
     "calendar_align": report.calendar_align,
     "amount_panel": report.amount_panel,
@@ -54,6 +55,8 @@ QUERIES = {
     "overnight_stats": journal.overnight_stats,
     "position_status": journal.position_status,
     "realized_pnl_daily": journal.realized_pnl_daily,
+    "ledger_fee_net": journal.ledger_fee_net,
+    "journal_drawdown": journal.journal_drawdown,
     "holding_period_stats": journal.holding_period_stats,
     "intraday_overnight_split": journal.intraday_overnight_split,
     "journal_daily_replay": journal.journal_daily_replay,

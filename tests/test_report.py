@@ -142,3 +142,13 @@ def test_align_to_sessions_fills_gaps_with_null(spark):
     dates = [D(2025, 11, 11), D(2025, 11, 12)]
     got = sorted((r.symbol, r.trade_date, r.amount) for r in S.align_to_sessions(values, entities, ["symbol"], dates).collect())
     assert got == [("880823", dates[0], None), ("880823", dates[1], None), ("880878", dates[0], 1.0), ("880878", dates[1], None)]
+
+
+def test_movers_compare_with_the_session_just_before(spark):
+    days = [dt.date(2025, 1, d) for d in (2, 3, 6)]
+    totals = spark.createDataFrame(list(zip(days, (10.0, 10.0, 20.0))), "trade_date date, total_yi double")
+    amounts = {"000001": (1e8, 2e8, 6e8), "000002": (1e8, None, 9e8), "000003": (3e8, 4e8, 2e8), "000004": (1e8, 1.5e8, 3e8)}
+    rows = [("sz", symbol, day, x) for symbol, xs in amounts.items() for day, x in zip(days, xs)]
+    bars = spark.createDataFrame(rows, "market string, symbol string, trade_date date, amount double")
+    found = [(r.trade_date, r["rank"], r.symbol, round(r.share, 6), round(r.gain, 6)) for r in T.turnover_movers(bars, totals, 2).collect()]
+    assert sorted(found) == [(days[1], 1, "000001", 20.0, 10.0), (days[1], 2, "000003", 40.0, 10.0), (days[2], 1, "000001", 30.0, 10.0)]
