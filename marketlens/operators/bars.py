@@ -20,6 +20,8 @@ from marketlens.functions import YI, fail_unless, nan_to_null, starts_with_any
 # Market + code prefixes of the top-20 universe: Shanghai main board (60),
 # STAR (688), Shenzhen main board (000) and ChiNext (300).
 UNIVERSE_PREFIXES = ("sh60", "sh688", "sz000", "sz300")
+# All A shares of both exchanges.
+A_SHARE_PREFIXES = ("sh60", "sh68", "sz00", "sz30")
 TOP_N = 20
 BAR_VALUES = ("open", "high", "low", "close", "volume", "amount")
 

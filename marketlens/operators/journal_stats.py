@@ -19,6 +19,11 @@ from marketlens.operators.sessions import CalendarIndex
 #: Contract multiplier of the CSI 1000 index future.
 YUAN_PER_POINT = 200.0
 
+#: What a statement file's total row has in place of a contract.
+TOTAL_LABEL = "合计"
+#: Yuan by which a file's fees may differ from its total row.
+FEE_TOLERANCE = 0.005
+
 
 def _win() -> F.Column:
     """A winning round trip: positive P&L (break-even is not a win)."""
@@ -354,3 +359,33 @@ def journal_daily_replay(legs: DataFrame, pairs: DataFrame, calendar: DataFrame)
         "realized",
         F.col("day_pairs").cast("long"),
     )
+
+
+def statement_total_check(rows: DataFrame) -> DataFrame:
+    """Per statement file: its fills summed, its own total row, and whether the two agree.
+
+    The row with the highest ``row_no`` is the total row if it is labelled so;
+    without one the file was cut short (``no_total``), and all its rows are fills.
+    """
+    is_total = F.coalesce((F.col("row_no") == F.col("last_row_no")) & (F.col("contract") == TOTAL_LABEL), F.lit(False))
+    files = (
+        rows.dropDuplicates()
+        .join(last_rows(rows), ["account", "file_name"])
+        .groupBy("account", "file_name")
+        .agg(
+            F.count_if(~is_total).alias("fills"),
+            F.coalesce(F.sum(F.when(~is_total, F.col("lots"))), F.lit(0)).cast("long").alias("lots"),
+            F.coalesce(F.sum(F.when(~is_total, F.col("fee"))), F.lit(0.0)).alias("fee"),
+            F.max(F.when(is_total, F.col("lots"))).cast("long").alias("total_lots"),
+            F.max(F.when(is_total, F.col("fee"))).alias("total_fee"),
+            F.max(is_total).alias("__has_total"),
+        )
+    )
+    fee_differs = F.col("total_fee").isNull() | (F.abs(F.col("total_fee") - F.col("fee")) > FEE_TOLERANCE)
+    status = (
+        F.when(~F.col("__has_total"), "no_total")
+        .when(~F.col("lots").eqNullSafe(F.col("total_lots")), "lots_differ")
+        .when(fee_differs, "fee_differs")
+        .otherwise("ok")
+    )
+    return files.withColumn("status", status).drop("__has_total")

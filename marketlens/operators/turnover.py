@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions import YI, ratio_pct, relative_change_pct, round_half_even, sign_label
-from marketlens.operators.bars import unique_rows
+from marketlens.functions import YI, ratio_pct, relative_change_pct, round_half_even, sign_label, starts_with_any
+from marketlens.operators.bars import UNIVERSE_PREFIXES, unique_rows
 from marketlens.operators.sessions import align_to_sessions, in_dates
 
 # The report's segments: CSI 300 index, micro-cap board, hundred-yuan board
@@ -112,6 +112,28 @@ def turnover_movers(amounts: DataFrame, totals: DataFrame, n: int) -> DataFrame:
     return gains.withColumn("rank", rank).filter(F.col("rank") <= n).select("trade_date", "rank", "market", "symbol", "share", "gain")
 
 
+def turnover_reconciliation(bars: DataFrame, totals: DataFrame, universe: Sequence[str] = UNIVERSE_PREFIXES) -> DataFrame:
+    """Per session and exchange: the published turnover against the sum of its securities' bars.
+
+    ``bars`` holds one row per A share and day; ``universe_yi`` is the part of
+    their turnover with a market + code prefix in ``universe``.
+    """
+    published = totals.select(
+        "trade_date", F.explode(F.create_map(F.lit("sh"), "sh_yi", F.lit("sz"), "sz_yi")).alias("market", "published_yi")
+    )
+    inside = starts_with_any(F.concat("market", "symbol"), universe)
+    summed = bars.groupBy("trade_date", "market").agg(
+        F.count_if(F.col("amount") > 0).alias("securities"),
+        (F.sum("amount") / F.lit(YI)).alias("bars_yi"),
+        (F.sum(F.when(inside, F.col("amount"))) / F.lit(YI)).alias("universe_yi"),
+    )
+    return (
+        published.join(summed, ["trade_date", "market"], "left")
+        .fillna(0, ["securities", "bars_yi", "universe_yi"])
+        .withColumn("coverage", ratio_pct("bars_yi", "published_yi"))
+    )
+
+
 def pivot_report(changes: DataFrame, segments: Sequence[str] = SEGMENTS, places: int = 2) -> DataFrame:
     """One row per session: ``<segment>_share`` and ``<segment>_change``, rounded."""
     cols = []

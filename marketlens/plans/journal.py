@@ -282,6 +282,11 @@ def statement_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def statement_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every statement file checked against its own total row, to find cut or incomplete ones."""
+    return JS.statement_total_check(statement_rows(spark, data_dir))
+
+
 def late_statement_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily statement files landed after the session following their date."""
     rows = statement_rows(spark, data_dir).dropDuplicates()

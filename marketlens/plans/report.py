@@ -355,16 +355,29 @@ def top_n_members(
     return top_n_for_dates(t.daily_bars, period_dates(t, first, last), n, strict=False)
 
 
+def _period_bars(t: MarketTables, first: str, last: str, prefixes: Sequence[str]) -> DataFrame:
+    in_period = F.col("trade_date").between(S.to_date(first), S.to_date(last))
+    return B.unique_bars(B.universe_filter(t.daily_bars.filter(in_period), prefixes))
+
+
 def turnover_movers(
     spark: SparkSession, data_dir: str, n: int = B.TOP_N, first: str = S.PERIOD_FIRST, last: str = S.PERIOD_LAST
 ) -> DataFrame:
     """Per session: the universe securities whose share of market turnover rose most since the session before."""
     t = MarketTables.load(spark, data_dir)
-    in_period = F.col("trade_date").between(S.to_date(first), S.to_date(last))
-    bars = B.unique_bars(B.universe_filter(t.daily_bars.filter(in_period)))
+    bars = _period_bars(t, first, last, B.UNIVERSE_PREFIXES)
     return T.turnover_movers(bars, X.market_total(_period_sessions(t, first, last), t.szse, t.sse), n)
 
 
+def turnover_reconciliation(
+    spark: SparkSession, data_dir: str, first: str = S.PERIOD_FIRST, last: str = S.PERIOD_LAST
+) -> DataFrame:
+    """Per session and exchange: published A-share turnover, the sum of its bars, and the top-N universe's part."""
+    t = MarketTables.load(spark, data_dir)
+    totals = X.market_total(_period_sessions(t, first, last), t.szse, t.sse)
+    return T.turnover_reconciliation(_period_bars(t, first, last, B.A_SHARE_PREFIXES), totals)
+
+
 def amount_panel(
     spark: SparkSession, data_dir: str, n: int = 10, last: str = S.PERIOD_LAST, fill_zero: bool = False
 ) -> DataFrame:

@@ -258,3 +258,18 @@ def test_drawdown_is_the_deepest_fall_from_a_high(spark):
         ("rises", 3.0, 0.0, None),
         ("first loss", -4.0, 7.0, dt.date(2025, 1, 1)),
     }
+
+
+def test_statement_files_are_checked_against_their_total_row(spark):
+    # Made-up files: (file, row_no, contract, lots, fee).
+    rows = [("ok", 1, "IM2512", 2, 10.0), ("ok", 1, "IM2512", 2, 10.0), ("ok", 2, "IF2512", 1, None), ("ok", 3, "合计", 3, 10.004)]
+    rows += [("cut", 1, "合计", 1, 1.0), ("cut", 2, None, 2, 3.0), ("empty", 1, "合计", 0, 0.0)]
+    rows += [("lots", 1, "IM2512", 2, 1.0), ("lots", 2, "合计", None, 5.0), ("fee", 1, "IM2512", 2, 1.0), ("fee", 2, "合计", 2, None)]
+    table = spark.createDataFrame([("a", *r) for r in rows], "account string, file_name string, row_no int, contract string, lots int, fee double")
+    assert {tuple(r)[1:] for r in JS.statement_total_check(table).collect()} == {
+        ("ok", 2, 3, 10.0, 3, 10.004, "ok"),
+        ("cut", 2, 3, 4.0, None, None, "no_total"),
+        ("empty", 0, 0, 0.0, 0, 0.0, "ok"),
+        ("lots", 1, 2, 1.0, None, 5.0, "lots_differ"),
+        ("fee", 1, 2, 1.0, 2, None, "fee_differs"),
+    }

@@ -25,6 +25,7 @@ QUERIES = {
     "board_turnover_by_name": report.board_turnover_by_name,
     "top_n_turnover": report.top_n_turnover,
     "turnover_movers": report.turnover_movers,
+    "turnover_reconciliation": report.turnover_reconciliation,
     "universe_filter": report.universe_filter,
     "calendar_align": report.calendar_align,
     "amount_panel": report.amount_panel,
@@ -47,6 +48,7 @@ QUERIES = {
     "duplicate_fill_audit": journal.duplicate_fill_audit,
     "account_activity": journal.account_activity,
     "late_statement_report": journal.late_statement_report,
+    "statement_total_check": journal.statement_total_check,
     "lifo_match": journal.lifo_match,
     "trade_journal": journal.trade_journal,
     "per_contract_journal": journal.per_contract_journal,

@@ -152,3 +152,16 @@ def test_movers_compare_with_the_session_just_before(spark):
     bars = spark.createDataFrame(rows, "market string, symbol string, trade_date date, amount double")
     found = [(r.trade_date, r["rank"], r.symbol, round(r.share, 6), round(r.gain, 6)) for r in T.turnover_movers(bars, totals, 2).collect()]
     assert sorted(found) == [(days[1], 1, "000001", 20.0, 10.0), (days[1], 2, "000003", 40.0, 10.0), (days[2], 1, "000001", 30.0, 10.0)]
+
+
+def test_published_turnover_against_bars(spark):
+    day, empty = dt.date(2025, 1, 2), dt.date(2025, 1, 3)
+    totals = spark.createDataFrame([(day, 8.0, None), (empty, 0.0, 5.0)], "trade_date date, sz_yi double, sh_yi double")
+    bars = [("sz", "000001", 4e8), ("sz", "002001", 2e8), ("sz", "300001", None), ("sz", "300002", 0.0), ("sh", "600001", 1e8)]
+    table = spark.createDataFrame([(*bar, day) for bar in bars], "market string, symbol string, amount double, trade_date date")
+    assert {tuple(r) for r in T.turnover_reconciliation(table, totals).collect()} == {
+        (day, "sz", 8.0, 2, 6.0, 4.0, 75.0),
+        (day, "sh", None, 1, 1.0, 1.0, None),
+        (empty, "sz", 0.0, 0, 0.0, 0.0, None),
+        (empty, "sh", 5.0, 0, 0.0, 0.0, 0.0),
+    }
