@@ -4,7 +4,10 @@ Every word shingle is hashed once. The leading bits of the hash choose one of
 BINS bins, and a bin keeps the smallest hash that falls into it. An empty bin
 takes the value of a filled one, tried in a pseudo-random order that depends on
 the bin alone (optimal densification), so that equal shingle sets always agree
-and the estimate stays unbiased. Only the lowest BITS bits of a bin are stored.
+and the estimate stays unbiased. Each value is then hashed once more with the number
+of its bin, and only the lowest BITS bits are stored: bins that hold copies of
+one value match another text's by chance independently of each other, so short
+texts are told apart as well as long ones.
 
 Two fingerprints agree in a bin if the smallest shingles are equal, or by chance
 in one of ``2 ** BITS`` cases; the estimate takes that chance out again.
@@ -33,6 +36,7 @@ BITS = 4
 
 _FACTORS = np.array([pow(0x9E3779B97F4A7C15, n, 2**64) for n in range(1, SHINGLE_WORDS + 1)], np.uint64)
 _EMPTY = np.uint64(2**64 - 1)
+_BIN_OFFSETS = np.arange(BINS, dtype=np.uint64) * _FACTORS[0]
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -62,7 +66,7 @@ def fingerprint(text: str, known: WordHashes) -> str:
         found = filled[donor]
         bins[missing[found]] = bins[donor[found]]
         missing = missing[~found]
-    low = (bins & np.uint64(2**BITS - 1)).astype(np.uint8)
+    low = (_mixed(bins + _BIN_OFFSETS) & np.uint64(2**BITS - 1)).astype(np.uint8)
     return (low[::2] << 4 | low[1::2]).tobytes().hex()
 
 

@@ -1,5 +1,6 @@
 import random
 from hashlib import sha256
+from itertools import combinations
 
 from marketlens.llm.fingerprints import WordHashes, compare_with_edits, fingerprint, likeness
 
@@ -23,6 +24,13 @@ def test_likeness_is_near_the_share_of_common_shingles():
     assert max(map(abs, errors)) < 0.15 and abs(sum(errors) / len(errors)) < 0.02
 
 
+def test_different_short_texts_are_told_apart():
+    known = WordHashes()
+    for n_words in range(1, 9):
+        prints = [fingerprint(" ".join(f"w{n_words}-{i}-{k}" for k in range(n_words)), known) for i in range(80)]
+        assert max(likeness(one, other) for one, other in combinations(prints, 2)) < 0.1
+
+
 def test_every_document_meets_the_next(make_docs):
     made = random.Random(6)
     rows = [(i * 3, " ".join(made.choices("one two three four five six".split(), k=made.randrange(40)))) for i in range(60)]
