@@ -100,11 +100,13 @@ def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_token_totals(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Token totals by source, language and tokenizer version after three batches of changes.
+    """Token totals by source, language and tokenizer version after four batches of changes.
 
-    All documents are counted by two tokenizers; exact copies are then taken out
-    again; and the word count moves from white-space words to runs of letters,
-    a revision of every remaining document. The first batch is sent twice.
+    All documents are counted by two tokenizers; exact copies are then taken out;
+    the word count moves from white-space words to runs of letters, a revision
+    of every remaining document; and the copies come back with their current
+    counts, so that the totals of each tokenizer cover all documents. The first
+    batch is sent twice.
     """
     tokens = byte_bpe.encode_texts(documents(spark, data_dir), byte_bpe.read_ranks(tokenizer_dir))
     counted = tokens.select(
@@ -122,11 +124,13 @@ def document_token_totals(spark: SparkSession, data_dir: str, tokenizer_dir: str
     folder = new_output_dir(spark, "token-rollup")
     both = by(counts, "bpe", "byte_bpe_multi_50k").union(by(counts, "words", "words-1"))
     less = by(gone, "bpe", "byte_bpe_multi_50k").union(by(gone, "words", "words-1"))
+    back = by(gone, "bpe", "byte_bpe_multi_50k").union(by(gone, "letters", "words-2"))
     batches = {
         "load": token_rollups.inserted(both),
         "copies": token_rollups.deleted(less),
         "letters": token_rollups.revised(by(stay, "words", "words-1"), by(stay, "letters", "words-2")),
+        "copies-back": token_rollups.inserted(back),
     }
-    for name in ("load", "copies", "load", "letters"):
+    for name in ("load", "copies", "load", "letters", "copies-back"):
         token_rollups.apply_batch(spark, folder, name, batches[name])
     return token_rollups.totals(spark, folder)
