@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 #: N-grams in a profile, for languages and documents alike.
 PROFILE_LENGTH = 300
-#: Labelled rows that profiles are learned from, about this many a language, chosen by a hash of their text.
+#: Different labelled texts that profiles are learned from, about this many a language, chosen by a hash of the text.
 ROWS_PER_LANGUAGE = 2_000
 #: Bits of a code point; an n-gram of up to three characters is one 64-bit number.
 CHARACTER_BITS = 21
@@ -69,8 +69,10 @@ def learn_profiles(
 ) -> dict[str, list[str]]:
     """Language to its most frequent n-grams, from rows with a text and a language.
 
-    Profiles need a bounded sample only: about ``rows_per_language`` rows of
-    each language. The result holds PROFILE_LENGTH n-grams a language.
+    Profiles need a bounded sample only: about ``rows_per_language`` different
+    texts of each language. Copies of a text count once, so a text that stands
+    in many rows weighs no more than others. The result holds PROFILE_LENGTH
+    n-grams a language.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,13 +81,14 @@ def learn_profiles(
                 ngrams, counts = count_ngrams(text.as_py())
                 yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(ngrams)), pa.array(ngrams), pa.array(counts)], ["lang", "ngram", "n"])
 
-    rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("body")).dropna()
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}  # a row a language
+    rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("body")).dropna().withColumn("hash", F.xxhash64("body"))
+    sizes = {r["lang"]: r["count"] for r in rows.select("lang", "hash").distinct().groupBy("lang").count().collect()}  # a row a language
     if not sizes:
         return {}
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, rows_per_language / n))))
-    draw = F.pmod(F.xxhash64("body"), F.lit(1_000_000)) / 1e6
-    counts = rows.where(draw < share[F.col("lang")]).mapInArrow(count, "lang string, ngram bigint, n bigint")
+    draw = F.pmod("hash", F.lit(1_000_000)) / 1e6
+    drawn = rows.where(draw < share[F.col("lang")]).select("lang", "body").distinct()
+    counts = drawn.mapInArrow(count, "lang string, ngram bigint, n bigint")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "ngram"))
     top = counts.groupBy("lang", "ngram").agg(F.sum("n").alias("n")).withColumn("rank", rank)
     profiles: dict[str, list[str]] = {}

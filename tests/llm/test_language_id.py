@@ -33,6 +33,14 @@ def test_profiles_and_distance(make_docs):
     assert hand_made("q")[0] == "x" and hand_made("q")[1] == 0  # a tie
 
 
+def test_copies_of_a_text_count_once(make_docs):
+    texts = [(i, f"{word} dog", "en") for i, word in enumerate(["river", "house", "along"])]
+    copies = [(i, "zzz qqq", "en") for i in range(10, 60)]
+    assert learn_profiles(make_docs(texts + copies)) == learn_profiles(make_docs(texts + copies[:1]))
+    few = [(i, SAMPLES["de"], "de") for i in range(50)]
+    assert set(learn_profiles(make_docs(few), rows_per_language=1)) == {"de"}  # one text, however often it stands there
+
+
 def test_odd_rows(make_docs):
     profiles = learn_profiles(labelled(make_docs))
     docs = make_docs([(1, None), (2, ""), (3, "12 %% ²"), (4, "THE DOG " * 20_000), (4, "THE DOG " * 20_000), (None, "und")])
