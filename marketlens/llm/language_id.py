@@ -136,6 +136,10 @@ def identify_languages(docs: DataFrame, profiles: dict[str, list[str]], text_col
 
 
 def drop_unidentified(docs: DataFrame, profiles: dict[str, list[str]], text_col: str = "text") -> DataFrame:
-    """The documents that have a language, columns unchanged; texts without any letter go."""
+    """The documents that have a language, columns unchanged; texts without any letter go.
+
+    A text with letters stays even if there was no profile to compare it with.
+    """
     found = identify_languages(docs, profiles, text_col)
-    return found.where(F.col("lang_pred") != UNDETERMINED).select("doc.*")
+    has_letter = F.col("doc")[text_col].rlike(r"\p{L}")
+    return found.where((F.col("lang_pred") != UNDETERMINED) | has_letter).select("doc.*")

@@ -48,6 +48,7 @@ def test_odd_rows(make_docs):
     assert found == {(1, "und", True), (2, "und", True), (3, "und", True), (4, "en", False), (None, "de", False)}
     left = drop_unidentified(docs, profiles)
     assert left.columns == docs.columns and left.count() == 3
+    assert sorted(map(str, drop_unidentified(docs, {}).collect())) == sorted(map(str, left.collect()))
     assert learn_profiles(make_docs([])) == {}
     assert {r.lang_pred for r in identify_languages(docs, {}).collect()} == {"und"}
 
