@@ -6,11 +6,14 @@ and returns a DataFrame over the whole table.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import (
     byte_bpe,
+    dataset_manifest,
     exact_dedup,
     fingerprints,
     language_id,
@@ -134,3 +137,30 @@ def document_token_totals(spark: SparkSession, data_dir: str, tokenizer_dir: str
     for name in ("load", "copies", "load", "letters", "copies-back"):
         token_rollups.apply_batch(spark, folder, name, batches[name])
     return token_rollups.totals(spark, folder)
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in the hash tree of the table, with a proof that is checked.
+
+    To show that proofs catch changes, a third of the documents are checked with
+    the capital letters of their text made small.
+    """
+    docs = documents(spark, data_dir)
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    small = F.translate("text", ascii_uppercase, ascii_lowercase)
+    altered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    found = F.when(altered, dataset_manifest.row_digest(*(F.col(c) for c in columns[:-1]), small))
+    manifest = dataset_manifest.build_manifest(docs, columns, carry={"found": found})
+    return (
+        dataset_manifest.prove(manifest)
+        .withColumn("folded", dataset_manifest.folded_root(F.coalesce("carried.found", "digest"), F.col("path")))
+        .select(
+            F.col("id").alias("doc_id"),
+            F.col("digest").alias("leaf"),
+            "subroot",
+            "root",
+            dataset_manifest.proof_digest(F.col("path")).alias("proof_sha256"),
+            F.col("folded").alias("folded_root"),
+            (F.col("folded") == F.col("root")).alias("verified"),
+        )
+    )
