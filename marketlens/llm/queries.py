@@ -16,6 +16,7 @@ from marketlens.llm import (
     dataset_manifest,
     exact_dedup,
     fingerprints,
+    hard_negatives,
     language_id,
     mixing,
     secret_scan,
@@ -164,3 +165,10 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.col("folded") == F.col("root")).alias("verified"),
         )
     )
+
+
+def vector_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, with a seventh of the labels moved on by one as noise."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(vectors.withColumn("label", noisy), F.col("vec_id") % 100 == 0)
