@@ -18,6 +18,7 @@ from marketlens.llm import (
     fingerprints,
     hard_negatives,
     language_id,
+    license_scan,
     mixing,
     secret_scan,
     simhash_dedup,
@@ -172,3 +173,23 @@ def vector_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     return hard_negatives.mine_hard_negatives(vectors.withColumn("label", noisy), F.col("vec_id") % 100 == 0)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences named or quoted in every document; the score is the largest share of a notice or phrase that stands there."""
+    phrases = F.filter("spans", lambda s: s["phrase"])
+
+    def labels(spans: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+
+    starts = F.transform(phrases, lambda s: s["start"])
+    return license_scan.find_licenses(documents(spark, data_dir).select("doc_id", "text")).select(
+        "doc.doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("spans", lambda s: s["share"])), F.lit(0.0)).alias("score"),
+    )
