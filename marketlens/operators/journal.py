@@ -242,14 +242,14 @@ def _leg(prefix: str, src: str) -> list[Column]:
 
 
 def pairs_from_legs(legs: DataFrame, book: Sequence[str] = ACCOUNT_BOOK) -> DataFrame:
-    """Round trips: both legs, the opener's contract and ``pnl``.
+    """Round trips (or runs of alike ones): both legs, the opener's contract and ``pnl`` per lot.
 
     ``pnl`` = close price - open price when the opener bought, else the
     reverse: gross index points per lot, fees not subtracted.
     """
     extra = [F.col("o.contract").alias("contract")] if "contract" not in book else []
     pairs = legs.filter(F.col("legs") == 2).select(
-        *book, "depth", "pair_no", *extra, *_leg("open", "o"), *_leg("close", "c")
+        *book, "depth", *[c for c in ("pair_no", "lots") if c in legs.columns], *extra, *_leg("open", "o"), *_leg("close", "c")
     )
     pnl = F.when(
         F.col("open_side") == BUY, F.col("close_price") - F.col("open_price")
@@ -260,7 +260,7 @@ def pairs_from_legs(legs: DataFrame, book: Sequence[str] = ACCOUNT_BOOK) -> Data
 def open_lots_from_legs(legs: DataFrame, book: Sequence[str] = ACCOUNT_BOOK) -> DataFrame:
     """Lots never closed, with ``depth`` 1 for the oldest open lot of the book."""
     fields = [F.col(f"o.{c}").alias(c) for c in LOT_FIELDS if c not in book]
-    return legs.filter(F.col("legs") == 1).select(*book, *fields, "depth")
+    return legs.filter(F.col("legs") == 1).select(*book, *fields, "depth", *[c for c in ("lots",) if c in legs.columns])
 
 
 def lifo_pairs(matched: DataFrame, book: Sequence[str] = ACCOUNT_BOOK) -> DataFrame:

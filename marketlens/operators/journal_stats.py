@@ -2,7 +2,8 @@
 
 All of these are hash aggregates keyed by account (or account and day); the
 only windows run over per-account daily tables, which hold one row per
-trading day, not one per fill.
+trading day, not one per fill. Round trips and open lots come as single lots or
+as runs of ``lots`` alike ones; every figure is per lot.
 """
 
 from __future__ import annotations
@@ -30,6 +31,17 @@ def _win() -> F.Column:
     return F.col("pnl") > 0
 
 
+def _lots(rows: DataFrame) -> F.Column:
+    """Lots that a row stands for: one, or those of a run."""
+    return F.col("lots") if "lots" in rows.columns else F.lit(1)
+
+
+def trip_totals(pairs: DataFrame) -> list[F.Column]:
+    """Aggregates over round trips, counted per lot: ``pairs``, ``wins`` and the summed ``pnl``."""
+    lots = _lots(pairs)
+    return [F.sum(lots).alias("pairs"), F.sum(F.when(_win(), lots).otherwise(0)).alias("wins"), F.sum(F.col("pnl") * lots).alias("pnl")]
+
+
 def overnight_trades(pairs: DataFrame) -> DataFrame:
     """Round trips whose opening and closing dates differ."""
     return pairs.filter(~F.col("open_date").eqNullSafe(F.col("close_date")))
@@ -44,11 +56,7 @@ def overnight_stats(pairs: DataFrame, books: DataFrame, book: Sequence[str] = AC
     NULL without overnight pairs; ``pnl`` is rounded to 4 places and is 0
     without them.
     """
-    stats = overnight_trades(pairs).groupBy(*book).agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.count_if(_win()).alias("wins"),
-        F.sum("pnl").alias("pnl"),
-    )
+    stats = overnight_trades(pairs).groupBy(*book).agg(*trip_totals(pairs))
     joined = books.select(*book).distinct().join(stats, list(book), "left")
     pairs_n = F.coalesce(F.col("pairs"), F.lit(0)).cast("long")
     return joined.select(
@@ -65,11 +73,12 @@ def _sign(side: F.Column) -> F.Column:
 
 
 def lot_moves(legs: DataFrame) -> DataFrame:
-    """Every single lot once: ``account``, ``trade_date``, ``sign`` (+1 buy, -1 sell)."""
-    opened = legs.select("account", F.col("o.trade_date").alias("trade_date"), _sign(F.col("o.side")).alias("sign"))
-    closed = legs.filter(F.col("legs") == 2).select(
-        "account", F.col("c.trade_date").alias("trade_date"), _sign(F.col("c.side")).alias("sign")
-    )
+    """Every lot once: ``account``, ``trade_date``, ``sign`` (+1 for each lot bought, -1 for each sold)."""
+    def moved(leg: str) -> list[F.Column]:
+        return [F.col(f"{leg}.trade_date").alias("trade_date"), (_sign(F.col(f"{leg}.side")) * _lots(legs)).alias("sign")]
+
+    opened = legs.select("account", *moved("o"))
+    closed = legs.filter(F.col("legs") == 2).select("account", *moved("c"))
     return opened.unionByName(closed)
 
 
@@ -87,7 +96,7 @@ def position_status(
         F.max(F.greatest(F.col("o.trade_date"), F.col("c.trade_date"))).alias("last_fill_date")
     )
     opened = open_lots.groupBy(*book).agg(
-        F.count(F.lit(1)).alias("open_lots"),
+        F.sum(_lots(open_lots)).alias("open_lots"),
         F.max_by("side", "depth").alias("__side"),
         F.max_by("trade_date", "depth").alias("__newest_open"),
     )
@@ -114,12 +123,7 @@ def position_status(
 def realized_pnl_daily(pairs: DataFrame) -> DataFrame:
     """Per account and closing date: pairs, wins, P&L, fees and running P&L."""
     fees = F.coalesce(F.col("open_fee"), F.lit(0.0)) + F.coalesce(F.col("close_fee"), F.lit(0.0))
-    daily = pairs.groupBy("account", "close_date").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.count_if(_win()).alias("wins"),
-        F.sum("pnl").alias("pnl"),
-        F.sum(fees).alias("fees"),
-    )
+    daily = pairs.groupBy("account", "close_date").agg(*trip_totals(pairs), F.sum(fees * _lots(pairs)).alias("fees"))
     w = Window.partitionBy("account").orderBy("close_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.select(
         "account",
@@ -141,9 +145,9 @@ def ledger_fee_net(pairs: DataFrame, yuan_per_point: float = YUAN_PER_POINT) ->
     """
     pnl, open_fee, close_fee = (F.coalesce(F.col(c), F.lit(0.0)) for c in ("pnl", "open_fee", "close_fee"))
     daily = pairs.groupBy("account", "close_date").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.sum(pnl * F.lit(float(yuan_per_point))).alias("gross_yuan"),
-        F.sum(open_fee + close_fee).alias("fees_yuan"),
+        F.sum(_lots(pairs)).alias("pairs"),
+        F.sum(pnl * F.lit(float(yuan_per_point)) * _lots(pairs)).alias("gross_yuan"),
+        F.sum((open_fee + close_fee) * _lots(pairs)).alias("fees_yuan"),
     )
     return daily.withColumn("net_yuan", F.col("gross_yuan") - F.col("fees_yuan"))
 
@@ -182,11 +186,7 @@ def holding_period_stats(pairs: DataFrame, calendar: CalendarIndex) -> DataFrame
     return (
         looked.withColumn("held", held)
         .groupBy("account", "held")
-        .agg(
-            F.count(F.lit(1)).alias("pairs"),
-            F.count_if(_win()).alias("wins"),
-            F.sum("pnl").alias("pnl"),
-        )
+        .agg(*trip_totals(pairs))
         .select("account", "held", F.col("pairs").cast("long"), F.col("wins").cast("long"), "pnl")
     )
 
@@ -194,11 +194,7 @@ def holding_period_stats(pairs: DataFrame, calendar: CalendarIndex) -> DataFrame
 def intraday_overnight_split(pairs: DataFrame) -> DataFrame:
     """Per account and kind (intraday / overnight): pairs, wins, win rate, P&L."""
     kind = F.when(F.col("open_date").eqNullSafe(F.col("close_date")), F.lit("intraday")).otherwise(F.lit("overnight"))
-    agg = pairs.withColumn("kind", kind).groupBy("account", "kind").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.count_if(_win()).alias("wins"),
-        F.sum("pnl").alias("pnl"),
-    )
+    agg = pairs.withColumn("kind", kind).groupBy("account", "kind").agg(*trip_totals(pairs))
     return agg.select(
         "account",
         "kind",
@@ -327,7 +323,7 @@ def journal_daily_replay(legs: DataFrame, pairs: DataFrame, calendar: DataFrame)
         F.sum("sign").alias("net")
     )
     closed = pairs.groupBy("account", F.coalesce("close_date", undated).alias("trade_date")).agg(
-        F.sum("pnl").alias("pnl"), F.count(F.lit(1)).alias("closed")
+        F.sum(F.col("pnl") * _lots(pairs)).alias("pnl"), F.sum(_lots(pairs)).alias("closed")
     )
     span = moves.groupBy("account").agg(F.min("trade_date").alias("first"), F.max("trade_date").alias("last"))
     sessions = calendar.select("trade_date").distinct().withColumn("is_session", F.lit(True))

@@ -21,6 +21,7 @@ from marketlens import tables
 from marketlens.functions import first_valid_iso_date, statement_date, strip_unicode_space
 from marketlens.operators import journal as J
 from marketlens.operators import journal_stats as JS
+from marketlens.operators.fill_matching import match_fills, single_lots
 from marketlens.operators.sessions import CalendarIndex
 from marketlens.storage import TableCache, new_output_dir
 
@@ -31,34 +32,48 @@ def statement_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass
 class Journal:
-    fills: DataFrame
+    """A matched journal. ``trips`` and ``open_runs`` are runs of alike lots, for statistics; ``pairs`` and
+    ``open_lots`` list every lot."""
+
     legs: DataFrame
-    pairs: DataFrame
-    open_lots: DataFrame
     book: tuple[str, ...]
 
+    @property
+    def trips(self) -> DataFrame:
+        return J.pairs_from_legs(self.legs, self.book)
 
-def _from_legs(fills: DataFrame, legs: DataFrame, book: Sequence[str]) -> Journal:
-    return Journal(fills, legs, J.pairs_from_legs(legs, book), J.open_lots_from_legs(legs, book), tuple(book))
+    @property
+    def open_runs(self) -> DataFrame:
+        return J.open_lots_from_legs(self.legs, self.book)
 
+    @property
+    def pairs(self) -> DataFrame:
+        return single_lots(self.trips)
 
-def build_journal(
-    rows: DataFrame, book: Sequence[str] = J.ACCOUNT_BOOK, product: str = J.PRODUCT, out_dir: str | None = None
-) -> Journal:
-    """Match the statement rows.
+    @property
+    def open_lots(self) -> DataFrame:
+        return single_lots(self.open_runs)
+
+
+def match_journal(fills: DataFrame, book: Sequence[str] = J.ACCOUNT_BOOK, out_dir: str | None = None) -> Journal:
+    """Match normalized fills.
 
-    The normalized fills, the positioned fills and the pair legs are written
-    to ``out_dir`` (default: a new folder under the shared checkpoint folder)
-    as the matching goes (see ``TableCache``). Pairs, open lots and every
-    statistic read the stored legs, so the matching runs once however many
-    outputs use it, and a lost executor recomputes from those tables.
+    The legs of all round trips are written to ``out_dir`` (default: a new
+    folder under the shared checkpoint folder). Pairs, open lots and every
+    statistic read them, so the matching runs once however many outputs use
+    it, and a lost executor recomputes from that table.
     """
-    spark = rows.sparkSession
-    cache = TableCache(spark, out_dir)
-    fills = J.journal_fills(rows, product)
-    legs = cache(J.pair_legs(J.match_lifo(fills, book, cache), book), "legs")
+    cache = TableCache(fills.sparkSession, out_dir)
+    legs = cache(match_fills(fills, book, cache), "legs")
     cache.drop_all_but("legs")  # what the legs were matched from
-    return _from_legs(fills, legs, book)
+    return Journal(legs, tuple(book))
+
+
+def build_journal(
+    rows: DataFrame, book: Sequence[str] = J.ACCOUNT_BOOK, product: str = J.PRODUCT, out_dir: str | None = None
+) -> Journal:
+    """Clean the statement rows and match their fills (see ``match_journal``)."""
+    return match_journal(J.journal_fills(rows, product), book, out_dir)
 
 
 def write_ledger(pairs: DataFrame, path: str, book: Sequence[str] = J.ACCOUNT_BOOK, fmt: str = "parquet") -> DataFrame:
@@ -103,10 +118,10 @@ def run_trade_journal(
     journal = build_journal(statement_rows(spark, data_dir), book, out_dir=out_dir)
     write_ledger(journal.pairs, f"{out_dir}/ledger", book)
     journal.open_lots.write.mode("overwrite").parquet(f"{out_dir}/open_lots")
-    JS.position_status(journal.legs, journal.pairs, journal.open_lots, book).write.mode("overwrite").parquet(
+    JS.position_status(journal.legs, journal.trips, journal.open_runs, book).write.mode("overwrite").parquet(
         f"{out_dir}/position_status"
     )
-    JS.overnight_stats(journal.pairs, journal.legs, book).write.mode("overwrite").parquet(
+    JS.overnight_stats(journal.trips, journal.legs, book).write.mode("overwrite").parquet(
         f"{out_dir}/overnight_stats"
     )
     return journal
@@ -188,23 +203,23 @@ def overnight_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 def overnight_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account: overnight pairs, wins, win rate (%) and P&L."""
     j = build_journal(statement_rows(spark, data_dir))
-    return JS.overnight_stats(j.pairs, j.legs)
+    return JS.overnight_stats(j.trips, j.legs)
 
 
 def position_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account: flat, long or short, open lots, as-of date and last fill date."""
     j = build_journal(statement_rows(spark, data_dir))
-    return JS.position_status(j.legs, j.pairs, j.open_lots)
+    return JS.position_status(j.legs, j.trips, j.open_runs)
 
 
 def realized_pnl_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account and closing date: pairs, wins, P&L, fees and running P&L."""
-    return JS.realized_pnl_daily(build_journal(statement_rows(spark, data_dir)).pairs)
+    return JS.realized_pnl_daily(build_journal(statement_rows(spark, data_dir)).trips)
 
 
 def ledger_fee_net(spark: SparkSession, data_dir: str, yuan_per_point: float = JS.YUAN_PER_POINT) -> DataFrame:
     """Per account and closing date: P&L in yuan net of the fees of both legs."""
-    return JS.ledger_fee_net(build_journal(statement_rows(spark, data_dir)).pairs, yuan_per_point)
+    return JS.ledger_fee_net(build_journal(statement_rows(spark, data_dir)).trips, yuan_per_point)
 
 
 def journal_drawdown(spark: SparkSession, data_dir: str, yuan_per_point: float = JS.YUAN_PER_POINT) -> DataFrame:
@@ -214,13 +229,13 @@ def journal_drawdown(spark: SparkSession, data_dir: str, yuan_per_point: float =
 
 def holding_period_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account and sessions held: pairs, wins and P&L."""
-    pairs = build_journal(statement_rows(spark, data_dir)).pairs
-    return JS.holding_period_stats(pairs, CalendarIndex(tables.load(spark, data_dir, "session_days")))
+    trips = build_journal(statement_rows(spark, data_dir)).trips
+    return JS.holding_period_stats(trips, CalendarIndex(tables.load(spark, data_dir, "session_days")))
 
 
 def intraday_overnight_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account: round trips, win rate and P&L for same-day and overnight pairs."""
-    return JS.intraday_overnight_split(build_journal(statement_rows(spark, data_dir)).pairs)
+    return JS.intraday_overnight_split(build_journal(statement_rows(spark, data_dir)).trips)
 
 
 def fee_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,7 +269,7 @@ def account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def journal_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account and session between its first and last fill: end-of-day position."""
     j = build_journal(statement_rows(spark, data_dir))
-    return JS.journal_daily_replay(j.legs, j.pairs, tables.load(spark, data_dir, "session_days"))
+    return JS.journal_daily_replay(j.legs, j.trips, tables.load(spark, data_dir, "session_days"))
 
 
 def approx_pair_pnl_quantiles(
