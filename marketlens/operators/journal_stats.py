@@ -9,6 +9,7 @@ as runs of ``lots`` alike ones; every figure is per lot.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,6 +69,19 @@ def overnight_stats(pairs: DataFrame, books: DataFrame, book: Sequence[str] = AC
     )
 
 
+def journal_results(trips: DataFrame, open_lots: DataFrame, fills: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Per account with a fill: fills used and dropped, round trips, wins, P&L in points (0 without any), lots still open."""
+    one = F.count(F.lit(1))
+    parts = [
+        fills.groupBy("account").agg(one.alias("fills")),
+        dropped.groupBy("account").agg(one.alias("dropped")),
+        trips.groupBy("account").agg(*trip_totals(trips)),
+        open_lots.groupBy("account").agg(F.sum(_lots(open_lots)).alias("open_lots")),
+    ]
+    joined = reduce(lambda a, b: a.join(b, "account", "left"), parts).fillna(0)
+    return joined.select("account", "fills", "dropped", "pairs", "wins", "pnl", "open_lots")
+
+
 def _sign(side: F.Column) -> F.Column:
     return F.when(side == BUY, F.lit(1)).otherwise(F.lit(-1))
 

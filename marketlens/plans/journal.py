@@ -3,14 +3,14 @@
 ``trade_journal`` cleans the statement rows, pairs single lots
 last-in-first-out per account and writes the ledger (one folder per
 account, closing order), the open lots, the position status and the
-overnight statistics. The pair legs are written once to shared storage
-and every output is derived from that table, so the matching runs once and
-later stages restart from it rather than from the raw statements.
+overnight statistics. The pair legs are written once to shared storage for
+each state of the statements, and every output of every report is derived from
+that table, so later stages restart from it rather than from the raw statements.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +22,9 @@ from marketlens.functions import first_valid_iso_date, statement_date, strip_uni
 from marketlens.operators import journal as J
 from marketlens.operators import journal_stats as JS
 from marketlens.operators.fill_matching import match_fills, single_lots
+from marketlens.operators.reconcile import mark_repeats
 from marketlens.operators.sessions import CalendarIndex
-from marketlens.storage import TableCache, new_output_dir
+from marketlens.storage import TableCache, input_fingerprint, new_output_dir, stored_once
 
 
 def statement_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +77,23 @@ def build_journal(
     return match_journal(J.journal_fills(rows, product), book, out_dir)
 
 
+def stored_journal(
+    spark: SparkSession, data_dir: str, book: Sequence[str] = J.ACCOUNT_BOOK, product: str = J.PRODUCT
+) -> Journal:
+    """The journal of a data folder, matched once for each state of its statements.
+
+    All journal reports share its legs: they are found by a fingerprint of the
+    statement files and the settings, and only statements that changed since
+    start a new matching. Legs of earlier states stay in the shared folder.
+    """
+    rows = statement_rows(spark, data_dir)
+    state = input_fingerprint(rows, product, *book)
+    if state is None:
+        return build_journal(rows, book, product)
+    folder = stored_once(spark, "journal-legs", state, lambda path: build_journal(rows, book, product, path))
+    return Journal(spark.read.parquet(f"{folder}/legs"), tuple(book))
+
+
 def write_ledger(pairs: DataFrame, path: str, book: Sequence[str] = J.ACCOUNT_BOOK, fmt: str = "parquet") -> DataFrame:
     """Write the ledger one folder per account, rows in closing order.
 
@@ -115,7 +133,7 @@ def run_trade_journal(
 ) -> Journal:
     """The full journal job: pair legs, ledger, open lots, status and statistics."""
     out_dir = out_dir or new_output_dir(spark, "trade-journal")
-    journal = build_journal(statement_rows(spark, data_dir), book, out_dir=out_dir)
+    journal = stored_journal(spark, data_dir, book)
     write_ledger(journal.pairs, f"{out_dir}/ledger", book)
     journal.open_lots.write.mode("overwrite").parquet(f"{out_dir}/open_lots")
     JS.position_status(journal.legs, journal.trips, journal.open_runs, book).write.mode("overwrite").parquet(
@@ -132,16 +150,61 @@ def trade_journal(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return J.ledger(run_trade_journal(spark, data_dir, out_dir).pairs)
 
 
+def reconciled_fills(rows: DataFrame, persist: Callable[[DataFrame, str], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The journal's fills with every trade in one statement file only, and the fills dropped for that.
+
+    A dropped fill names the file that keeps its trade in ``kept_in``.
+    """
+    marked = persist(mark_repeats(J.journal_fills(rows)), "marked")
+    stays = F.col("kept_in") == F.col("file_name")
+    return marked.filter(stays).drop("kept_in"), marked.filter(~stays)
+
+
+def stored_reconciled_journal(spark: SparkSession, data_dir: str) -> tuple[Journal, DataFrame, DataFrame]:
+    """The journal without repeated trades, its fills and the dropped fills, matched once for each state of the statements."""
+    rows = statement_rows(spark, data_dir)
+
+    def build(folder: str) -> None:
+        stages = TableCache(spark, folder)
+        fills, dropped = reconciled_fills(rows, stages)
+        fills = stages(fills, "fills_left")
+        stages(dropped, "dropped")
+        match_journal(fills, out_dir=folder)
+        stages.drop_all_but("fills_left", "dropped")
+
+    state = input_fingerprint(rows, "one file a trade", J.PRODUCT)
+    if state:
+        folder = stored_once(spark, "reconciled-journal", state, build)
+    else:
+        build(folder := new_output_dir(spark, "reconciled-journal"))
+    legs, fills, dropped = (spark.read.parquet(f"{folder}/{name}") for name in ("legs", "fills_left", "dropped"))
+    return Journal(legs, J.ACCOUNT_BOOK), fills, dropped
+
+
+def reconciled_journal(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per account: its result once trades repeated across overlapping statements count a single time.
+
+    Written to ``out_dir`` or a new shared folder: the ledger of the fills
+    left, one folder per account, and the dropped fills with the file that
+    keeps their trade.
+    """
+    out_dir = out_dir or new_output_dir(spark, "reconciled-journal-report")
+    journal, fills, dropped = stored_reconciled_journal(spark, data_dir)
+    write_ledger(journal.pairs, f"{out_dir}/ledger")
+    dropped.write.mode("overwrite").parquet(f"{out_dir}/dropped_fills")
+    return JS.journal_results(journal.trips, journal.open_runs, fills, dropped)
+
+
 def per_contract_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     """LIFO ledger matched within each (account, contract): expiries never close each other."""
-    journal = build_journal(statement_rows(spark, data_dir), J.CONTRACT_BOOK)
+    journal = stored_journal(spark, data_dir, J.CONTRACT_BOOK)
     return J.ledger(journal.pairs)
 
 
 def ledger_export(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Write the ledger per account in closing order and return what was written."""
     out_dir = out_dir or new_output_dir(spark, "ledger-export")
-    journal = build_journal(statement_rows(spark, data_dir))
+    journal = stored_journal(spark, data_dir)
     write_ledger(journal.pairs, f"{out_dir}/ledger", fmt=fmt)
     # An explicit schema keeps the account folder names as text.
     reader = spark.read.format(fmt).option("header", "true").schema(_export_schema())
@@ -175,7 +238,7 @@ def lot_expand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lifo_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of single lots matched last-in-first-out per account, with P&L."""
-    pairs = build_journal(statement_rows(spark, data_dir)).pairs
+    pairs = stored_journal(spark, data_dir).pairs
     return pairs.select(
         "account", "open_file_name", "open_row_no", "open_lot_no",
         "close_file_name", "close_row_no", "close_lot_no", "pnl",
@@ -184,7 +247,7 @@ def lifo_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lots still unmatched after each account's last fill; depth 1 is the oldest."""
-    lots = build_journal(statement_rows(spark, data_dir)).open_lots
+    lots = stored_journal(spark, data_dir).open_lots
     return lots.select(
         "account", "file_name", "row_no", F.col("lot_no").cast("int"), "contract", "trade_date",
         "trade_time", "side", "price", "fee_per_lot", F.col("depth").cast("int"),
@@ -193,7 +256,7 @@ def open_lots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overnight_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Round trips opened and closed on different dates."""
-    pairs = JS.overnight_trades(build_journal(statement_rows(spark, data_dir)).pairs)
+    pairs = JS.overnight_trades(stored_journal(spark, data_dir).pairs)
     return pairs.select(
         "account", "close_file_name", "close_row_no", "close_lot_no", "contract",
         "open_date", "close_date", "open_price", "close_price", "pnl",
@@ -202,24 +265,24 @@ def overnight_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overnight_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account: overnight pairs, wins, win rate (%) and P&L."""
-    j = build_journal(statement_rows(spark, data_dir))
+    j = stored_journal(spark, data_dir)
     return JS.overnight_stats(j.trips, j.legs)
 
 
 def position_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account: flat, long or short, open lots, as-of date and last fill date."""
-    j = build_journal(statement_rows(spark, data_dir))
+    j = stored_journal(spark, data_dir)
     return JS.position_status(j.legs, j.trips, j.open_runs)
 
 
 def realized_pnl_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account and closing date: pairs, wins, P&L, fees and running P&L."""
-    return JS.realized_pnl_daily(build_journal(statement_rows(spark, data_dir)).trips)
+    return JS.realized_pnl_daily(stored_journal(spark, data_dir).trips)
 
 
 def ledger_fee_net(spark: SparkSession, data_dir: str, yuan_per_point: float = JS.YUAN_PER_POINT) -> DataFrame:
     """Per account and closing date: P&L in yuan net of the fees of both legs."""
-    return JS.ledger_fee_net(build_journal(statement_rows(spark, data_dir)).trips, yuan_per_point)
+    return JS.ledger_fee_net(stored_journal(spark, data_dir).trips, yuan_per_point)
 
 
 def journal_drawdown(spark: SparkSession, data_dir: str, yuan_per_point: float = JS.YUAN_PER_POINT) -> DataFrame:
@@ -229,13 +292,13 @@ def journal_drawdown(spark: SparkSession, data_dir: str, yuan_per_point: float =
 
 def holding_period_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account and sessions held: pairs, wins and P&L."""
-    trips = build_journal(statement_rows(spark, data_dir)).trips
+    trips = stored_journal(spark, data_dir).trips
     return JS.holding_period_stats(trips, CalendarIndex(tables.load(spark, data_dir, "session_days")))
 
 
 def intraday_overnight_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account: round trips, win rate and P&L for same-day and overnight pairs."""
-    return JS.intraday_overnight_split(build_journal(statement_rows(spark, data_dir)).trips)
+    return JS.intraday_overnight_split(stored_journal(spark, data_dir).trips)
 
 
 def fee_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,7 +331,7 @@ def account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def journal_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account and session between its first and last fill: end-of-day position."""
-    j = build_journal(statement_rows(spark, data_dir))
+    j = stored_journal(spark, data_dir)
     return JS.journal_daily_replay(j.legs, j.trips, tables.load(spark, data_dir, "session_days"))
 
 
@@ -276,7 +339,7 @@ def approx_pair_pnl_quantiles(
     spark: SparkSession, data_dir: str, quantiles: Sequence[float] = (0.05, 0.5, 0.95), accuracy: int = 10_000
 ) -> DataFrame:
     """Per account: approximate P&L quantiles of its round trips."""
-    pairs = build_journal(statement_rows(spark, data_dir)).pairs
+    pairs = stored_journal(spark, data_dir).pairs
     qs = pairs.groupBy("account").agg(
         F.percentile_approx("pnl", list(quantiles), accuracy).alias("__v")
     )

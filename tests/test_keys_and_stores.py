@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from marketlens import tables
+from marketlens import storage, tables
 from marketlens.operators import sessions as S
 from marketlens.plans import journal, landing, market, report
 from marketlens.storage import commit_partitions, new_output_dir
@@ -129,6 +129,16 @@ def test_journal_leaves_only_its_legs(spark, data_root):
     assert os.listdir(out.removeprefix("file:")) == ["legs"]
 
 
+def test_of_two_commits_of_a_partition_the_first_counts(spark, monkeypatch):
+    table = new_output_dir(spark, "two-commits")
+    staged = [new_output_dir(spark, "staged") for _ in range(2)]
+    for value, path in enumerate(staged):
+        spark.createDataFrame([(value, "x")], "id int, part string").write.partitionBy("part").parquet(path)
+    monkeypatch.setattr(storage, "partition_values", lambda *_: set())  # neither run sees the other's partition yet
+    assert [commit_partitions(spark, path, table, "part") for path in staged] == [["x"], []]
+    assert [r.id for r in spark.read.parquet(table).collect()] == [0]
+
+
 def test_failed_move_is_an_error_and_keeps_the_rows(spark):
     staged, table = (new_output_dir(spark, name) for name in ("staged", "table"))
     spark.range(3).selectExpr("id", "'x' AS part").write.partitionBy("part").parquet(staged)

@@ -51,6 +51,7 @@ QUERIES = {
     "statement_total_check": journal.statement_total_check,
     "lifo_match": journal.lifo_match,
     "trade_journal": journal.trade_journal,
+    "reconciled_journal": journal.reconciled_journal,
     "per_contract_journal": journal.per_contract_journal,
     "open_lots": journal.open_lots,
     "overnight_trades": journal.overnight_trades,

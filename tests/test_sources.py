@@ -157,3 +157,41 @@ def test_append_ready_days_is_idempotent_and_never_rewrites(spark):
     assert landing.append_ready_days(spark, store, changed, requested) == []
     assert stamp == {f: os.path.getmtime(os.path.join(store, "trade_date=2025-01-02", f)) for f in os.listdir(f"{store}/trade_date=2025-01-02")}
     assert spark.read.parquet(store).count() == 14
+
+
+def _put(path: str, text: str) -> str:
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write(text)
+    return path
+
+
+@pytest.mark.parametrize("text", ["trade_date\n2024-01-02\n\n2024-01-03\n", "trade_date\n2024-01-02\n\n", "trade_date\n2024-01-02\nsoon", "day\n2024-01-02\n"])
+def test_a_calendar_with_a_blank_or_wrong_line_fails(spark, text):
+    with pytest.raises(Exception, match="not a yyyy-MM-dd date"):
+        read_calendar_csv(spark, _put(f"{_tmp()}/calendar.csv", text)).collect()
+
+
+def test_calendar_line_ends_and_quotes(spark):
+    path = _put(f"{_tmp()}/calendar.csv", 'trade_date\r\n2024-01-02\r\n"2024-01-03"\n2024-01-02')
+    assert sorted(r.trade_date.day for r in read_calendar_csv(spark, path).collect()) == [2, 3]
+
+
+NOTES = [("名称", "name", "string"), ("数量", "n", "double"), ("备注", "note", "string")]
+
+
+def test_quoted_line_breaks_come_back_as_written(spark):
+    root, day = _tmp(), dt.date(2024, 1, 2)
+    _put(f"{root}/20240102/t.csv", '名称,数量,备注\r\n"a\r\nb ""q"", c",1.5," x "\r\nz,,"last\r"\r\n')
+    _put(f"{root}/20240103/t.csv", "a broken file")
+    assert [tuple(r) for r in read_daily_tables(spark, root, "t.csv", NOTES, [day, dt.date(2024, 1, 9)]).orderBy("row_no").collect()] == [
+        (day, 0, 'a\r\nb "q", c', 1.5, " x "), (day, 1, "z", None, "last\r")
+    ]
+    assert read_daily_tables(spark, root, "t.csv", NOTES, [dt.date(2024, 1, 9)]).count() == 0
+
+
+def test_a_number_that_cannot_be_read_fails(spark):
+    root = _tmp()
+    _put(f"{root}/20240102/t.csv", "名称,数量,备注\na,1O,b\n")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read_daily_tables(spark, root, "t.csv", NOTES).collect()
