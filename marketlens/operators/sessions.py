@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+EXCHANGE_ZONE = "Asia/Shanghai"
 DEFAULT_AS_OF = "2025-12-31 16:00"
 DEFAULT_CLOSE_HOUR = 15
 DEFAULT_FLOOR = "2025-10-13"
@@ -32,6 +34,9 @@ def to_date(value: str | dt.date | None) -> dt.date | None:
 
 
 def to_datetime(value: str | dt.datetime) -> dt.datetime:
+    """A local time; ``"now"`` is the exchange's clock."""
+    if value == "now":
+        return dt.datetime.now(ZoneInfo(EXCHANGE_ZONE)).replace(tzinfo=None)
     if isinstance(value, dt.datetime):
         return value
     return dt.datetime.fromisoformat(str(value))

@@ -37,7 +37,7 @@ def bar_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     sessions = calendar.select("trade_date").distinct().withColumn("is_session", F.lit(True))
     flagged = per_date.join(sessions, "trade_date", "left")
     is_session = F.coalesce(F.col("is_session"), F.lit(False))
-    per_stock = flagged.groupBy("market", "symbol").agg(
+    securities = flagged.groupBy("market", "symbol").agg(
         F.sum("rows").alias("rows"),
         F.sum("distinct_rows").alias("distinct_rows"),
         F.count_if(F.col("distinct_rows") > 1).alias("conflicts"),
@@ -49,7 +49,7 @@ def bar_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("nan_amount").alias("nan_amount"),
     )
     cal = CalendarIndex(calendar)
-    looked = cal.lookup(cal.lookup(per_stock, "first_date", "f"), "last_date", "l")
+    looked = cal.lookup(cal.lookup(securities, "first_date", "f"), "last_date", "l")
     span = F.col("l_upto") - F.col("f_upto") + F.lit(1)
     missing = F.when(F.col("first_date").isNotNull(), span - F.col("session_days")).otherwise(F.lit(0))
     return looked.select(
@@ -88,8 +88,8 @@ def board_coverage(
     dates = S.window_dates(S.session_range(calendar, first, last))
     in_range = boards.filter(
         F.col("trade_date").between(F.lit(S.to_date(first)), F.lit(S.to_date(last)))
-    ).select("symbol", "name", "trade_date", "amount").dropDuplicates()
-    return covered_boards(in_range, dates)
+    ).dropDuplicates()
+    return covered_boards(in_range, dates).select("symbol", "name", "trade_date", "amount")
 
 
 def covered_boards(rows: DataFrame, dates: Sequence) -> DataFrame:
@@ -113,18 +113,21 @@ def bar_range_scan(
     The securities are every daily-bar symbol of ``market``; gaps stay gaps.
     """
     lo, hi = S.to_date(first), S.to_date(last)
+    # Whole rows are compared, so rows that differ in another column stay apart.
     boards = (
         _load(spark, data_dir, "board_bars")
         .filter((F.col("name") == F.lit(board_name)) & F.col("trade_date").between(F.lit(lo), F.lit(hi)))
+        .dropDuplicates()
         .select(F.lit("board").alias("source"), "symbol", "trade_date", nan_to_null("amount").alias("amount"))
     )
     in_market = F.col("market") == F.lit(market)
     securities = (
         _load(spark, data_dir, "daily_bars")
         .filter(in_market & F.col("trade_date").between(F.lit(lo), F.lit(hi)))
+        .dropDuplicates()
         .select(F.lit("stock").alias("source"), "symbol", "trade_date", nan_to_null("amount").alias("amount"))
     )
-    return boards.unionByName(securities).dropDuplicates()
+    return boards.unionByName(securities)
 
 
 # Listing snapshots.

@@ -174,7 +174,10 @@ def run_report(spark: SparkSession, data_dir: str, cfg: ReportSettings, out_dir:
     """Build the report; with ``out_dir``, also write it with its readiness and labels."""
     out = build_report(_with_quotes(spark, data_dir, cfg), cfg)
     if out_dir is not None:
+        # The report is computed once; what is returned, and the labels, come from the written rows.
         out.report.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/report")
+        out.report = spark.read.schema(out.report.schema).parquet(f"{out_dir}/report")
+        out.labels = T.sign_labels(out.report)
         out.readiness.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/readiness")
         out.labels.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/labels")
     return out
@@ -356,8 +359,10 @@ def top_n_members(
 
 
 def _period_bars(t: MarketTables, first: str, last: str, prefixes: Sequence[str]) -> DataFrame:
+    """Bars of the sessions from ``first`` to ``last``; bars on other days play no part, not even in the checks."""
     in_period = F.col("trade_date").between(S.to_date(first), S.to_date(last))
-    return B.unique_bars(B.universe_filter(t.daily_bars.filter(in_period), prefixes))
+    bars = B.universe_filter(t.daily_bars.filter(in_period), prefixes)
+    return B.unique_bars(bars.join(_period_sessions(t, first, last), "trade_date", "left_semi"))
 
 
 def turnover_movers(
