@@ -223,9 +223,13 @@ def segment_turnover_history(
     spark: SparkSession, data_dir: str, first: str = S.PERIOD_FIRST, last: str = S.PERIOD_LAST
 ) -> DataFrame:
     """Long table of the market total and every report segment in yi, every session."""
-    cfg = ReportSettings()
     t = MarketTables.load(spark, data_dir)
-    dates = period_dates(t, first, last)
+    return segment_history(t, period_dates(t, first, last))
+
+
+def segment_history(t: MarketTables, dates: Sequence[dt.date]) -> DataFrame:
+    """The market total and every report segment in yi on the given sessions: ``trade_date``, ``segment``, ``amount_yi``."""
+    cfg = ReportSettings()
     totals = exchange_totals(t, dates, cfg).select(
         "trade_date", F.lit("total").alias("segment"), F.col("total_yi").alias("amount_yi")
     )
