@@ -118,10 +118,14 @@ def in_dates(column: str | Column, dates: Sequence[dt.date]) -> Column:
     return c.between(F.lit(min(dates)), F.lit(max(dates))) & c.isin(list(dates))
 
 
+def date_array(dates: Sequence[dt.date]) -> Column:
+    """A short list of dates as one array value."""
+    return F.split(F.lit(",".join(map(str, dates))), ",").cast("array<date>") if dates else F.array().cast("array<date>")
+
+
 def explode_dates(entities: DataFrame, dates: Sequence[dt.date], name: str = "trade_date") -> DataFrame:
     """One row per entity row and window date (the window is a short literal list)."""
-    arr = F.split(F.lit(",".join(map(str, dates))), ",").cast("array<date>") if dates else F.array().cast("array<date>")
-    return entities.withColumn(name, F.explode(arr))
+    return entities.withColumn(name, F.explode(date_array(dates)))
 
 
 def align_to_sessions(

@@ -21,9 +21,10 @@ from marketlens import tables
 from marketlens.functions import first_valid_iso_date, statement_date, strip_unicode_space
 from marketlens.operators import journal as J
 from marketlens.operators import journal_stats as JS
+from marketlens.operators.equity import equity_daily
 from marketlens.operators.fill_matching import match_fills, single_lots
 from marketlens.operators.reconcile import mark_repeats
-from marketlens.operators.sessions import CalendarIndex
+from marketlens.operators.sessions import CalendarIndex, window_dates
 from marketlens.storage import TableCache, input_fingerprint, new_output_dir, stored_once
 
 
@@ -195,6 +196,13 @@ def reconciled_journal(spark: SparkSession, data_dir: str, out_dir: str | None =
     return JS.journal_results(journal.trips, journal.open_runs, fills, dropped)
 
 
+def journal_equity_daily(spark: SparkSession, data_dir: str, yuan_per_point: float = JS.YUAN_PER_POINT) -> DataFrame:
+    """Per account and session: result to date in yuan, open positions valued at the market, each trade counted once."""
+    _, fills, _ = stored_reconciled_journal(spark, data_dir)
+    dates = window_dates(tables.load(spark, data_dir, "session_days"))
+    return equity_daily(fills, dates, yuan_per_point)
+
+
 def per_contract_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     """LIFO ledger matched within each (account, contract): expiries never close each other."""
     journal = stored_journal(spark, data_dir, J.CONTRACT_BOOK)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from marketlens.plans import journal, market, report
+from marketlens.plans import journal, market, report, signals
 from marketlens.plans.oracle import oracle_queries
 from tests.compare import assert_same
 
@@ -51,6 +51,9 @@ QUERIES = {
     "statement_total_check": journal.statement_total_check,
     "lifo_match": journal.lifo_match,
     "trade_journal": journal.trade_journal,
+    "journal_equity_daily": journal.journal_equity_daily,
+    "journal_by_flow": signals.journal_by_flow,
+    "flow_signal_test": signals.flow_signal_test,
     "reconciled_journal": journal.reconciled_journal,
     "per_contract_journal": journal.per_contract_journal,
     "open_lots": journal.open_lots,
