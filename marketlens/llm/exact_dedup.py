@@ -4,8 +4,8 @@ Every task turns its texts' 64-bit fingerprints into a counting quotient
 filter: the leading bits (the quotient) choose a slot, and the slot keeps the
 sorted trailing bits (the remainders) with a count each. Filters merge without
 loss, slot by slot, by merging the sorted remainders and adding the counts.
-Only fingerprints counted more than once go on to a comparison of whole texts,
-so unique texts are never shuffled for it.
+Only fingerprints counted more than once go on to a comparison of whole texts.
+While their table is small enough to broadcast, unique texts are not shuffled.
 
 NULL texts count as empty, and empty texts are equal to each other. Of equal
 texts the row with the largest id stays; a NULL id loses to any other, and of
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.shared import checkpointed, other_columns, whole_groups
+from marketlens.llm.shared import other_columns, stored, whole_groups
 
 #: Leading fingerprint bits that choose a filter slot.
 QUOTIENT_BITS = 12
@@ -96,7 +96,7 @@ def exact_copies(
         F.sha2(text, 256).alias("text_sha256"),
         F.struct(F.lit(0), *carry).alias("carried"),
     )
-    suspects = rows.join(repeated_fingerprints(rows), "fingerprint", "left_semi")
+    suspects = rows.join(stored(repeated_fingerprints(rows)), "fingerprint", "left_semi")
     groups = (
         suspects.groupBy("fingerprint", "text_sha256", "body")  # equal bytes, not just equal hashes
         .agg(F.max("row_id").alias("last_id"), F.count(F.lit(1)).alias("copies"))
@@ -124,7 +124,7 @@ def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """The documents without their exact copies, columns unchanged."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.struct("*").alias("doc"), F.xxhash64(text).alias("fingerprint"))
-    repeated = checkpointed(repeated_fingerprints(rows))
+    repeated = stored(repeated_fingerprints(rows))
     single = rows.join(repeated, "fingerprint", "left_anti").select("doc.*")
     doc = F.col("doc")
     rest = [doc[c].alias(c) for c in other_columns(docs, id_col, text_col)]

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from marketlens.storage import new_output_dir
+
 #: Distinct words whose hashes a task keeps before it starts afresh.
 KNOWN_WORDS = 300_000
 
@@ -39,6 +41,18 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The rows, computed once and read back from a table in shared storage.
+
+    Spark knows the size of such a table when it plans a join, so a small one
+    is broadcast and the large side of the join stays where it is; a
+    checkpoint would hide the size.
+    """
+    path = new_output_dir(df.sparkSession, "small-tables")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow form of a schema given as ``name type, ...``."""
     return to_arrow_schema(StructType.fromDDL(ddl))
