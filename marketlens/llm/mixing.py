@@ -20,6 +20,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.shared import stored
+
 
 def source_sizes(docs: DataFrame, source_col: str = "source", text_col: str = "text") -> DataFrame:
     """``(source, size)``: characters of whole texts in each source."""
@@ -77,7 +79,7 @@ def mix_sources(
     Partitions hold ascending places, and which partition a copy goes to is
     random as well, so reading files in order reads a shuffled mixture.
     """
-    tables = rates.select("source", poisson_table(F.col("rate")).alias("cdf"))
+    tables = stored(rates).select("source", poisson_table(F.col("rate")).alias("cdf"))
     key = F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
     rows = docs.select(F.struct("*").alias("doc"), F.col(source_col).alias("name"), key.alias("key"))
     draw = F.col("key").bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
