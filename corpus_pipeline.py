@@ -4,6 +4,10 @@ Each stage takes ``(spark, docs, data_dir)`` and returns the documents it keeps,
 columns unchanged; the last one returns their tokens. ``run`` writes every
 stage's result as Parquet to shared storage and hands what was written to the
 next stage, so a lost executor never sends work back past the last stage.
+
+A document with a NULL text has no letter, so it goes in the first stage. Of
+repeated rows one is left after the second stage. An empty table gives an
+empty result.
 """
 
 from __future__ import annotations
@@ -15,9 +19,9 @@ from marketlens.storage import new_output_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without a language (no letter in the text) go."""
+    """Documents without a language (no letter in the text) go; the others are labelled with the language found."""
     profiles = language_id.learn_profiles(queries.documents(spark, data_dir))
-    return language_id.drop_unidentified(docs, profiles)
+    return language_id.drop_unidentified(docs, profiles, lang_col="lang")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

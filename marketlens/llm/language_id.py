@@ -135,11 +135,19 @@ def identify_languages(docs: DataFrame, profiles: dict[str, list[str]], text_col
     return found.select("doc", "found.lang_pred", "found.score")
 
 
-def drop_unidentified(docs: DataFrame, profiles: dict[str, list[str]], text_col: str = "text") -> DataFrame:
-    """The documents that have a language, columns unchanged; texts without any letter go.
-
-    A text with letters stays even if there was no profile to compare it with.
+def drop_unidentified(
+    docs: DataFrame, profiles: dict[str, list[str]], text_col: str = "text", lang_col: str | None = None
+) -> DataFrame:
+    """The documents that have a language; texts without any letter go.
+
+    Columns are unchanged, but for ``lang_col``, if named: it takes the language
+    that was found, so that missing and wrong labels are mended. A text with
+    letters stays, with its label, even if there was no profile to compare it with.
     """
     found = identify_languages(docs, profiles, text_col)
+    known = F.col("lang_pred") != UNDETERMINED
     has_letter = F.col("doc")[text_col].rlike(r"\p{L}")
-    return found.where((F.col("lang_pred") != UNDETERMINED) | has_letter).select("doc.*")
+    doc = {c: F.col("doc")[c].alias(c) for c in docs.columns}
+    if lang_col:
+        doc[lang_col] = F.when(known, F.col("lang_pred")).otherwise(F.col("doc")[lang_col]).alias(lang_col)
+    return found.where(known | has_letter).select(*doc.values())
