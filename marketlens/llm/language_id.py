@@ -131,7 +131,8 @@ def identify_languages(docs: DataFrame, profiles: dict[str, list[str]], text_col
         for texts in parts:
             yield pd.DataFrame([matcher(text) for text in texts], columns=["lang_pred", "score"])
 
-    found = docs.select(F.struct("*").alias("doc"), match(F.col(text_col)).alias("found"))
+    # Marked as not deterministic, so that a filter on the result doesn't run the matcher a second time.
+    found = docs.select(F.struct("*").alias("doc"), match.asNondeterministic()(F.col(text_col)).alias("found"))
     return found.select("doc", "found.lang_pred", "found.score")
 
 
