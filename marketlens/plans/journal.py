@@ -161,25 +161,29 @@ def reconciled_fills(rows: DataFrame, persist: Callable[[DataFrame, str], DataFr
     return marked.filter(stays).drop("kept_in"), marked.filter(~stays)
 
 
-def stored_reconciled_journal(spark: SparkSession, data_dir: str) -> tuple[Journal, DataFrame, DataFrame]:
-    """The journal without repeated trades, its fills and the dropped fills, matched once for each state of the statements."""
+def stored_reconciled_fills(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """``reconciled_fills`` of a data folder, worked out once for each state of its statements."""
     rows = statement_rows(spark, data_dir)
 
     def build(folder: str) -> None:
         stages = TableCache(spark, folder)
-        fills, dropped = reconciled_fills(rows, stages)
-        fills = stages(fills, "fills_left")
-        stages(dropped, "dropped")
-        match_journal(fills, out_dir=folder)
-        stages.drop_all_but("fills_left", "dropped")
+        for name, fills in zip(("left", "dropped"), reconciled_fills(rows, stages)):
+            stages(fills, name)
+        stages.drop_all_but("left", "dropped")
 
-    state = input_fingerprint(rows, "one file a trade", J.PRODUCT)
+    state = input_fingerprint(rows, J.PRODUCT)
     if state:
-        folder = stored_once(spark, "reconciled-journal", state, build)
+        folder = stored_once(spark, "reconciled-fills", state, build)
     else:
-        build(folder := new_output_dir(spark, "reconciled-journal"))
-    legs, fills, dropped = (spark.read.parquet(f"{folder}/{name}") for name in ("legs", "fills_left", "dropped"))
-    return Journal(legs, J.ACCOUNT_BOOK), fills, dropped
+        build(folder := new_output_dir(spark, "reconciled-fills"))
+    return spark.read.parquet(f"{folder}/left"), spark.read.parquet(f"{folder}/dropped")
+
+
+def stored_reconciled_journal(spark: SparkSession, data_dir: str) -> tuple[Journal, DataFrame, DataFrame]:
+    """The journal without repeated trades, its fills and the dropped fills, matched once for each state of the statements."""
+    fills, dropped = stored_reconciled_fills(spark, data_dir)
+    folder = stored_once(spark, "reconciled-legs", input_fingerprint(fills), lambda path: match_journal(fills, out_dir=path))
+    return Journal(spark.read.parquet(f"{folder}/legs"), J.ACCOUNT_BOOK), fills, dropped
 
 
 def reconciled_journal(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -198,7 +202,7 @@ def reconciled_journal(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def journal_equity_daily(spark: SparkSession, data_dir: str, yuan_per_point: float = JS.YUAN_PER_POINT) -> DataFrame:
     """Per account and session: result to date in yuan, open positions valued at the market, each trade counted once."""
-    _, fills, _ = stored_reconciled_journal(spark, data_dir)
+    fills, _ = stored_reconciled_fills(spark, data_dir)  # fills of an unknown side don't matter here, so nothing is matched
     dates = window_dates(tables.load(spark, data_dir, "session_days"))
     return equity_daily(fills, dates, yuan_per_point)
 
