@@ -32,7 +32,7 @@ class ReportFiles:
     calendar: str
     szse_root: str
     sse_root: str
-    stocks: str
+    securities: str
     boards: str
     indexes: str
     szse_file: str = "szse_summary.csv"
@@ -57,7 +57,7 @@ def _tables(spark: SparkSession, files: ReportFiles, cfg: ReportSettings) -> Mar
         calendar=S.dates_frame(spark, dates),
         szse=read_daily_tables(spark, files.szse_root, files.szse_file, SZSE_SUMMARY_COLUMNS, dates),
         sse=read_daily_tables(spark, files.sse_root, files.sse_file, SSE_SUMMARY_COLUMNS, dates),
-        daily_bars=read_bar_files(spark, files.stocks, files.standard, cfg.prefixes, turnover={"amount": "amount"}),
+        daily_bars=read_bar_files(spark, files.securities, files.standard, cfg.prefixes, turnover={"amount": "amount"}),
         board_bars=boards.withColumn("name", F.col("symbol")),  # the files hold no names
         index_bars=read_bar_files(
             spark, files.indexes, files.extended, named_by_market=False, turnover=index_turnover, symbols=[cfg.index_symbol]
