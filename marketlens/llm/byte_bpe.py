@@ -167,7 +167,10 @@ def _slices(texts: pd.Series) -> Iterator[list[str]]:
 
 
 def tokenize(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") -> DataFrame:
-    """The documents with ``tokens`` (packed ids) in place of the text, ``n_tokens`` and whether ids decode to the text."""
+    """The documents with ``tokens`` (packed ids) in place of the text, ``n_tokens`` and whether ids decode to the text.
+
+    Columns that come in named ``tokens``, ``n_tokens`` or ``decodes`` give way to these.
+    """
     found = encode_texts(docs, ranks, text_col)
     same = F.col("decoded") == text_bytes("doc." + text_col)
     rest = [F.col("doc")[c].alias(c) for c in docs.columns if c not in (text_col, "tokens", "n_tokens", "decodes")]
