@@ -147,3 +147,13 @@ def test_failed_move_is_an_error_and_keeps_the_rows(spark):
     with pytest.raises(Exception):
         commit_partitions(spark, staged, table, "part")
     assert spark.read.parquet(staged).count() == 3
+
+
+def test_backfill_looks_only_at_bars_of_snapshot_days(spark, data_dir):
+    fields = {f.name: None for f in tables.QUOTE_SNAPSHOTS.fields}
+    quotes = [tuple((fields | {"trade_date": DAY, "board": "深A", "symbol": s}).values()) for s in ("000001", "000002")]
+    write(spark, data_dir, "quote_snapshots", quotes, tables.QUOTE_SNAPSHOTS)
+    # Made-up bars of a Sunday that disagree; no snapshot was taken then.
+    sunday = dt.date(2025, 12, 28)
+    write(spark, data_dir, "daily_bars", [bar("sz", "000001", 5.0), bar("sz", "000001", 6.0, sunday), bar("sz", "000001", 7.0, sunday)], BAR)
+    assert [tuple(r) for r in landing.backfill_until_complete(spark, data_dir).orderBy("round").collect()] == [(1, 1, 1), (2, 0, 1)]
