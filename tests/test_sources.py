@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 
 from marketlens.plans import landing
+from marketlens.sources import statements
 from marketlens.sources.bar_files import EXACT_EXTENDED, EXACT_STANDARD, read_bar_files
 from marketlens.sources.files import SZSE_SUMMARY_COLUMNS, read_calendar_csv, read_daily_tables
 from marketlens.sources.statements import read_statements
@@ -74,6 +75,24 @@ def test_workbooks_and_csv_exports_are_read_without_their_last_row(spark):
     ]
 
 
+def test_many_small_statements_make_few_tasks(spark, monkeypatch):
+    root, header = _tmp(), ",".join(label for label, _, _ in statements.STATEMENT_COLUMNS)
+    os.makedirs(f"{root}/a")
+    files = spark.sparkContext.defaultParallelism + 20
+    for i in range(files):
+        with open(f"{root}/a/{i}.csv", "w", encoding="utf-8") as fh:
+            fh.write("heading\n" * statements.HEADER_ROW + f"{header}\nIM2512,,,,{i},,1,\ntotal,,,,,,,\n")
+    monkeypatch.setattr(statements, "TASKS_PER_CORE", 1)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1")
+    try:
+        rows = read_statements(spark, root)
+        assert rows.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+        assert sorted(r.price for r in rows.collect()) == list(range(files))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_legacy_xls_is_rejected(spark):
     root = _tmp()
     os.makedirs(f"{root}/acct")
