@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -240,6 +241,20 @@ def test_copies_of_a_statement_spread_over_partitions_count_once(spark):
     assert sorted(tuple(r) for r in got) == [(1, "IM2512", 2, 30.0), (3, "IM2512", 1, 31.0)]
 
 
+@pytest.mark.parametrize("report", [J.journal_fills])
+def test_whole_rows_are_not_compared_before_they_are_dealt(spark, report):
+    plan = report(_rows(spark, HAND_FILLS))._jdf.queryExecution().executedPlan().toString()
+    dealt = [keys.count("#") for keys in re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)]
+    assert 3 in dealt and max(dealt) == 3  # by a row's place in its file
+
+
+def test_a_fill_at_the_end_of_a_file_counts_as_its_total_row(spark):
+    # Made-up statement that was cut short, landed twice.
+    rows = _rows(spark, HAND_FILLS[:3]).union(_rows(spark, HAND_FILLS[:3]))
+    last = max(r.row_no for r in rows.collect())
+    assert last not in {r.row_no for r in J.journal_fills(rows).collect()}
+
+
 def test_fees_of_both_legs_come_off_the_result(spark):
     pairs = spark.createDataFrame(
         [("a", dt.date(2025, 1, 2), 3.0, 10.0, 12.0), ("a", dt.date(2025, 1, 2), None, None, 5.0), ("a", dt.date(2025, 1, 3), -1.0, 4.0, None)],
