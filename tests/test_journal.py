@@ -241,7 +241,7 @@ def test_copies_of_a_statement_spread_over_partitions_count_once(spark):
     assert sorted(tuple(r) for r in got) == [(1, "IM2512", 2, 30.0), (3, "IM2512", 1, 31.0)]
 
 
-@pytest.mark.parametrize("report", [J.journal_fills, JS.account_activity])
+@pytest.mark.parametrize("report", [J.journal_fills, JS.account_activity, JS.statement_total_check])
 def test_whole_rows_are_not_compared_before_they_are_dealt(spark, report):
     plan = report(_rows(spark, HAND_FILLS))._jdf.queryExecution().executedPlan().toString()
     dealt = [keys.count("#") for keys in re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)]
