@@ -57,6 +57,13 @@ HEADER = ["合约", "交易日期", "成交时间", "买/卖", "成交价", "开
 LEAD = [[f"heading {i}"] for i in range(9)]
 
 
+def test_the_sheet_list_of_alike_workbooks_is_parsed_once():
+    data = [_xlsx(LEAD + [HEADER] + [["IM2512", None, "09:30:00", "买", 7000.5 + i, "开", 2, 60.0]]) for i in range(3)]
+    statements._sheet_path.cache_clear()
+    assert [statements.xlsx_rows(d)[-1][4] for d in data] == ["7000.5", "7001.5", "7002.5"]
+    assert statements._sheet_path.cache_info().misses == 1
+
+
 def test_workbooks_and_csv_exports_are_read_without_their_last_row(spark):
     root = _tmp()
     os.makedirs(f"{root}/acct1")
