@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 
-from marketlens.operators.reconcile import TRADE, mark_repeats
+from marketlens.operators.reconcile import TRADE, keeping_files, mark_repeats
 from marketlens.plans import journal
 from marketlens.storage import new_output_dir
 
@@ -85,3 +85,9 @@ def test_reports_match_again_only_when_a_statement_changed(spark, data_root, mon
     pq.write_table(table.slice(0, table.num_rows // 2), f"{data_dir}/statement_rows.parquet")
     spark.catalog.clearCache()
     assert journal.position_status(spark, data_dir).count() < first and len(matched) == 3
+
+
+def test_trades_are_exchanged_once_to_find_the_files_that_keep_them(spark):
+    fills = spark.createDataFrame([], SCHEMA).withColumnRenamed("fee", "fee_per_lot")
+    plan = keeping_files(fills)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
