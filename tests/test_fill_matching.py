@@ -9,6 +9,7 @@ import pytest
 
 from marketlens.operators import fill_matching as M
 from marketlens.operators import journal as J
+from marketlens.plans.journal import write_ledger
 
 SCHEMA = (
     "account string, file_name string, row_no int, contract string, trade_date date, trade_time string, "
@@ -70,6 +71,33 @@ def test_a_large_fill_stays_one_row_until_the_ledger(spark):
     assert M.single_lots(J.pairs_from_legs(runs)).count() == 1_000_000
 
 
+@pytest.mark.parametrize("book", [J.ACCOUNT_BOOK, J.CONTRACT_BOOK])
+def test_continues_from_carried_runs_and_numbers_lines(spark, book):
+    rng = random.Random(11)
+    rows = [
+        (account, rng.randint(0, 9), "f", number, rng.choice(["IM1", "IM2"]), "买" if rng.random() < drift else "卖", rng.randint(1, 9))
+        for account, drift in (("flat", 0.5), ("long", 0.7)) for number in range(120)
+    ]
+    whole = M.single_lots(J.pairs_from_legs(M.match_fills(_fills(spark, rows), book), book))
+    plain = J.number_in_closing_order(whole.drop("line_no"), book)
+    line = ("account", "contract", "line_no", "close_file_name", "close_row_no", "close_lot_no", "open_row_no", "open_lot_no")
+    assert sorted(whole.select(*line).collect()) == sorted(plain.select(*line).collect())
+
+    first = M.match_fills(_fills(spark, [r for r in rows if r[1] < 5]), book)
+    later = M.match_fills(_fills(spark, [r for r in rows if r[1] >= 5]), book, carried=J.open_lots_from_legs(first, book))
+    pairs = [M.single_lots(J.pairs_from_legs(runs, book)).drop("line_no") for runs in (first, later)]
+    assert sorted(map(str, pairs[0].union(pairs[1]).collect())) == sorted(map(str, whole.drop("line_no").collect()))
+
+
+def test_the_ledger_of_runs_is_exchanged_once(spark, tmp_path):
+    rows = [("a", 1, "f", 1, "IM", "买", 3), ("a", 2, "f", 1, "IM", "卖", 2), ("a", 2, "f", 2, "IM", "卖", 2)]
+    trips = J.pairs_from_legs(M.match_fills(_fills(spark, rows)))
+    trips = spark.createDataFrame(trips.collect(), trips.schema)  # leaves only the ledger's own steps in the plan
+    written = write_ledger(trips, str(tmp_path / "ledger"))
+    assert written._jdf.queryExecution().sparkPlan().toString().count("Window") == 0
+    assert [(r.line_no, r.open_price, r.close_price) for r in written.orderBy("line_no").collect()] == [(1, 1.0, 1.0), (2, 1.0, 1.0), (3, 1.0, 2.0)]
+
+
 def test_fills_without_an_order_fail(spark):
     twice = [("a", 1, "f", 1, "IM", "买", 1), ("a", 1, "f", 1, "IM", "卖", 2)]
     with pytest.raises(Exception, match="order is not known"):
