@@ -9,7 +9,8 @@ import pytest
 
 from marketlens.operators import fill_matching as M
 from marketlens.operators import journal as J
-from marketlens.plans.journal import write_ledger
+from marketlens.plans.journal import match_journal, write_ledger
+from marketlens.storage import TableCache
 
 SCHEMA = (
     "account string, file_name string, row_no int, contract string, trade_date date, trade_time string, "
@@ -98,6 +99,20 @@ def test_the_ledger_of_runs_is_exchanged_once(spark, tmp_path):
     assert [(r.line_no, r.open_price, r.close_price) for r in written.orderBy("line_no").collect()] == [(1, 1.0, 1.0), (2, 1.0, 1.0), (3, 1.0, 2.0)]
 
 
+def test_round_trips_are_written_once(spark, monkeypatch):
+    written, write = [], TableCache.__call__
+
+    def record(cache, table, name):
+        stored = write(cache, table, name)
+        written.append(stored.localCheckpoint())  # the cache deletes some tables later
+        return stored
+
+    monkeypatch.setattr(TableCache, "__call__", record)
+    rows = [("a", day, "f", row, "IM", "买" if row % 2 else "卖", 1 + day % 3) for day in range(1, 9) for row in range(1, 5)]
+    trips = match_journal(_fills(spark, rows)).trips.count()
+    assert trips == sum(t.filter("o IS NOT NULL AND c IS NOT NULL").count() for t in written if "o" in t.columns) > 8
+
+
 def test_fills_without_an_order_fail(spark):
     twice = [("a", 1, "f", 1, "IM", "买", 1), ("a", 1, "f", 1, "IM", "卖", 2)]
     with pytest.raises(Exception, match="order is not known"):
