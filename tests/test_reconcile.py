@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 
 from marketlens.operators.reconcile import TRADE, keeping_files, mark_repeats
 from marketlens.plans import journal
-from marketlens.storage import new_output_dir
+from marketlens.storage import TableCache, new_output_dir
 
 SCHEMA = (
     "account string, file_name string, row_no int, contract string, trade_date string, trade_time string, "
@@ -91,3 +91,15 @@ def test_trades_are_exchanged_once_to_find_the_files_that_keep_them(spark):
     fills = spark.createDataFrame([], SCHEMA).withColumnRenamed("fee", "fee_per_lot")
     plan = keeping_files(fills)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_fills_are_exchanged_once_until_repeats_are_marked(spark):
+    cache, plans = TableCache(spark), {}
+
+    def persist(table, name):
+        plans[name] = table._jdf.queryExecution().executedPlan().toString()
+        return cache(table, name)
+
+    kept, dropped = journal.reconciled_fills(spark.createDataFrame(_made_up_statements(), SCHEMA), persist)
+    assert kept.count() and dropped.count()
+    assert plans["marked"].count("Exchange hashpartitioning") == 1
